@@ -42,13 +42,18 @@ def star_query(
     counts: dict[str, Column | None] | None = None,
     mins: dict[str, Column] | None = None,
     maxs: dict[str, Column] | None = None,
+    grouping: str = "groupBy",
+    extra: list[Column] | None = None,
 ) -> DataFrame:
     """Group facts by ``by`` (fact columns or looked-up attributes) and aggregate.
 
     ``sums`` are summed with NULLs skipped and 0 for nothing to add.  ``counts`` map output
     name to a condition (rows where it is true are counted) or None (all rows).  ``mins`` and
-    ``maxs`` are extremes that are NULL when there is nothing to compare.
+    ``maxs`` are extremes that are NULL when there is nothing to compare.  ``grouping`` is
+    ``groupBy``, ``rollup`` or ``cube`` for the final aggregation, and ``extra`` adds
+    aggregate columns to it (such as ``grouping_id()``).
     """
+    extra = extra or []
     sums, counts, mins, maxs = sums or {}, counts or {}, mins or {}, maxs or {}
     f = facts
     for lk in lookups:
@@ -68,14 +73,17 @@ def star_query(
         out += [F.coalesce(F.sum(f"__c_{n}"), F.lit(0)).cast("bigint").alias(n) for n in counts]
         out += [F.min(f"__mn_{n}").alias(n) for n in mins]
         out += [F.max(f"__mx_{n}").alias(n) for n in maxs]
-        return out
+        return out + extra
+
+    def group(df: DataFrame):
+        return getattr(df, grouping)(*by)
 
     if not large:
         staged = f.select(*[F.col(c) for c in by], *[e.alias(f"__s_{n}") for n, e in sums.items()],
                           *[(F.lit(1) if c is None else F.when(c, 1).otherwise(0)).alias(f"__c_{n}") for n, c in counts.items()],
                           *[e.alias(f"__mn_{n}") for n, e in mins.items()],
                           *[e.alias(f"__mx_{n}") for n, e in maxs.items()])
-        return staged.groupBy(*by).agg(*final())
+        return group(staged).agg(*final())
 
     large_attrs = {a for lk in large for a in lk.attributes}
     pre_keys = [lk.foreign_key for lk in large] + [c for c in by if c not in large_attrs]
@@ -83,4 +91,4 @@ def star_query(
     pre = f.groupBy(*pre_keys).agg(*partial)
     for lk in large:
         pre = lookup(pre, lk.dim, lk.foreign_key, lk.attributes, lk.unknown, lk.key)
-    return pre.groupBy(*by).agg(*final())
+    return group(pre).agg(*final())

@@ -40,7 +40,10 @@ def reference_sql(name: str) -> str:
     if not deps:
         return _body(name)
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{_body(name)}"
+    body = "\n".join(line for line in _body(name).splitlines() if not line.lstrip().startswith("--"))
+    if body.lstrip()[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body.lstrip()[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:
