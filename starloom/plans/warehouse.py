@@ -274,6 +274,10 @@ class Sources:
     def order_line(self) -> DataFrame:
         return self.table("order_line")
 
+    def order_line_with_arrival(self) -> DataFrame:
+        """Order lines with the columns the warehouse reads plus their arrival time."""
+        return self.table("order_line", [*WAREHOUSE_COLUMNS["order_line"], "ingested_at"])
+
     def sales_facts(self, order_line: DataFrame | None = None) -> DataFrame:
         lines = self.order_line() if order_line is None else order_line
         return sales_facts(lines, self.table("order_header"))

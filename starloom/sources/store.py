@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..spec import TableSpec, conform, not_null_guard
 
@@ -37,21 +38,26 @@ class Warehouse:
             return False
         return True
 
-    def write(self, df: DataFrame, spec: TableSpec, partitions_only: bool = False) -> DataFrame:
+    def write(
+        self, df: DataFrame, spec: TableSpec, partitions: dict | None = None, partitions_only: bool = False
+    ) -> DataFrame:
         """Store ``df`` as table ``spec.name`` and return the stored table.
 
-        Columns are conformed to the spec; NOT NULL columns fail the write on a NULL.  With
-        ``partitions_only`` the table must be partitioned and only the partitions present in
-        ``df`` are replaced.
+        Columns are conformed to the spec; NOT NULL columns fail the write on a NULL.
+        ``partitions`` maps partition column names to expressions of the table's columns; the
+        table is then stored split by them (one folder per value).  With ``partitions_only``
+        only the partitions present in ``df`` are replaced and the others stay as stored.
         """
         out = not_null_guard(conform(df, spec), spec)
         writer = out.write.mode("overwrite")
-        if spec.partition_by:
-            out = out.sortWithinPartitions(*spec.partition_by)
-            writer = out.write.mode("overwrite").partitionBy(*spec.partition_by)
+        if partitions:
+            out = out.withColumns(partitions)
+            # One shuffle by partition value, so each value is written by few tasks.
+            out = out.repartition(*partitions).sortWithinPartitions(*partitions, *spec.primary_key)
+            writer = out.write.mode("overwrite").partitionBy(*partitions)
         if partitions_only:
-            if not spec.partition_by:
-                raise ValueError(f"{spec.name} is not partitioned")
+            if not partitions:
+                raise ValueError(f"{spec.name}: a partial replace needs partition columns")
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(spec.name))
         self._register(spec)
@@ -64,6 +70,11 @@ class Warehouse:
         if spec.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
 
+    def read_partitions(self, spec: TableSpec, column: str, values: list) -> DataFrame:
+        """Read only the given partitions of a stored table (pruned at the file listing)."""
+        raw = self.spark.read.parquet(self.path(spec.name))
+        return conform(raw.where(F.col(column).isin(values)), spec)
+
     def read(self, spec_or_name) -> DataFrame:
         """Read a stored table; a spec gives it its declared column order and types."""
         if isinstance(spec_or_name, TableSpec):
