@@ -64,6 +64,7 @@ class Warehouse:
         return self.read(spec)
 
     def _register(self, spec: TableSpec) -> None:
+        self.create_namespace()
         qualified = f"`{self.database}`.`{spec.name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(spec.name)}'")
