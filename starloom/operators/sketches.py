@@ -1,0 +1,40 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters while it reads its rows batch by batch (Arrow batches
+through ``mapInPandas``): a batch's counts are added to the counters, and whenever more than
+``k`` remain, the (k+1)-th largest count is subtracted from all and the non-positive ones
+dropped.  A task's summary undercounts an item by at most n/(k+1) for its n rows; summing the
+task summaries by item undercounts by at most N/(k+1) overall, with at most k rows per task
+shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """(item, lower-bound count) for items that may be frequent; NULL items are ignored."""
+    item_type = df.schema[column].dataType.simpleString()
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].dropna().value_counts()
+            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"item": counters.index.values, "count": counters.values.astype("int64")})
+
+    summaries = df.select(column).mapInPandas(summarize, f"item {item_type}, count bigint")
+    return summaries.groupBy("item").agg(F.sum("count").alias("count"))
