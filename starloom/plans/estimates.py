@@ -17,7 +17,7 @@ from ..functions.times import day_of_key
 from ..operators.joins import lookup
 from ..operators.sketches import frequent_items
 from ..operators.star import star_query
-from .reports import _in_calendar, _month_of, region_lookup
+from .reports import _in_calendar, _month_of, _region_grid, region_lookup
 from .warehouse import Sources
 
 
@@ -91,15 +91,21 @@ def return_features(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.when(F.col(c) != -1, day_of_key(c))
 
     od, cd, rd, sd = day("order_date_key"), day("commit_date_key"), day("receipt_date_key"), day("ship_date_key")
+
+    def days(a, b):
+        # Placeholder and mistyped dates give huge gaps; they are clipped.
+        return F.least(F.greatest(F.coalesce(F.datediff(a, b), F.lit(0)), F.lit(-400)), F.lit(400)).cast("double")
+
+    period = F.when(F.year(rd).between(1992, 1999),
+                    F.concat(F.year(rd).cast("string"), F.lit("Q"), F.quarter(rd).cast("string"))).otherwise("other")
     return facts.select(
         "order_num", "line_item_num", F.col("is_returned").cast("double").alias("label"),
         F.coalesce("region", F.lit("none")).alias("region"),
         F.coalesce("part_type", F.lit("none")).alias("part_type"),
-        F.coalesce(F.datediff(sd, od), F.lit(0)).cast("double").alias("ship_days"),
-        F.coalesce(F.datediff(rd, sd), F.lit(0)).cast("double").alias("transit_days"),
-        F.coalesce(F.datediff(rd, cd), F.lit(0)).cast("double").alias("days_past_commit"),
-        F.coalesce(F.year(rd), F.lit(0)).cast("double").alias("receipt_year"),
-        F.coalesce(F.month(rd), F.lit(0)).cast("double").alias("receipt_month"),
+        days(sd, od).alias("ship_days"),
+        days(rd, sd).alias("transit_days"),
+        days(rd, cd).alias("days_past_commit"),
+        period.alias("receipt_period"),
         F.coalesce(F.col("gross_sales"), F.lit(0)).cast("double").alias("gross_sales"),
         F.coalesce(F.col("discount"), F.lit(0)).cast("double").alias("discount"),
         (od.isNull() | rd.isNull()).cast("double").alias("missing_dates"),
@@ -113,15 +119,14 @@ def return_model_pipeline():
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
-    numeric = ["ship_days", "transit_days", "days_past_commit", "receipt_year", "receipt_month",
-               "gross_sales", "discount", "missing_dates"]
-    index = StringIndexer(inputCols=["region", "part_type"], outputCols=["region_i", "part_type_i"],
-                          handleInvalid="keep")
-    encode = OneHotEncoder(inputCols=["region_i", "part_type_i"], outputCols=["region_v", "part_type_v"],
+    numeric = ["ship_days", "transit_days", "days_past_commit", "gross_sales", "discount", "missing_dates"]
+    categorical = ["region", "part_type", "receipt_period"]
+    index = StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep")
+    encode = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=numeric, outputCol="numeric")
     scale = StandardScaler(inputCol="numeric", outputCol="numeric_s", withMean=True, withStd=True)
-    features = VectorAssembler(inputCols=["numeric_s", "region_v", "part_type_v"], outputCol="features")
+    features = VectorAssembler(inputCols=["numeric_s", *[f"{c}_v" for c in categorical]], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
     return Pipeline(stages=[index, encode, assemble, scale, features, model])
 
@@ -144,8 +149,12 @@ def monthly_net_sales_forecast(spark: SparkSession, source_dir: str, horizon: in
     """
     src = Sources(spark, source_dir)
     monthly = src.monthly_sales_snapshot().where(F.col("reciept_month_key") != -1)
-    history = star_query(monthly, [region_lookup(src.customers_dim())], by=["region", "reciept_month_key"],
-                         sums={"net_sales": F.col("net_sales")})
+    customers = src.customers_dim()
+    sales = star_query(monthly, [region_lookup(customers)], by=["region", "reciept_month_key"],
+                       sums={"net_sales": F.col("net_sales")})
+    # Every region over every calendar month, an empty month counting as zero.
+    grid = _region_grid(customers, src, "reciept_month_key", "month")
+    history = grid.join(sales, ["region", "reciept_month_key"], "left").fillna(0, ["net_sales"])
     history = history.withColumns({"t": month_index("reciept_month_key").cast("double"),
                                    "y": F.col("net_sales").cast("double"),
                                    "moy": (F.col("reciept_month_key") % 100).cast("int")})
