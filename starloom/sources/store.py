@@ -52,8 +52,9 @@ class Warehouse:
         writer = out.write.mode("overwrite")
         if partitions:
             out = out.withColumns(partitions)
-            # One shuffle by partition value, so each value is written by few tasks.
-            out = out.repartition(*partitions).sortWithinPartitions(*partitions, *spec.primary_key)
+            # Group rows by partition value so each value is written as few files; adaptive
+            # execution splits a value that holds a large share of the rows across tasks.
+            out = out.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *spec.primary_key)
             writer = out.write.mode("overwrite").partitionBy(*partitions)
         if partitions_only:
             if not partitions:
@@ -71,6 +72,16 @@ class Warehouse:
         if spec.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
 
+    def row_counts(self, specs: list[TableSpec]) -> list[tuple[str, int]]:
+        """Rows of each stored table, counted in one job."""
+        frames = [self.spark.read.parquet(self.path(s.name)).groupBy().count()
+                  .select(F.lit(s.name).alias("table_name"), F.col("count").alias("row_count")) for s in specs]
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        counted = {r.table_name: r.row_count for r in union.collect()}
+        return [(s.name, counted[s.name]) for s in specs]
+
     def read_partitions(self, spec: TableSpec, column: str, values: list) -> DataFrame:
         """Read only the given partitions of a stored table (pruned at the file listing)."""
         raw = self.spark.read.parquet(self.path(spec.name))

@@ -86,6 +86,31 @@ def strict_cast(column: str, type_name: str, table: str = "") -> Column:
     )
 
 
+_INTEGERS = ["tinyint", "smallint", "int", "bigint"]
+
+
+def _decimal(t: str):
+    if t.startswith("decimal(") and t.endswith(")"):
+        p, sc = t[8:-1].split(",")
+        return int(p), int(sc)
+    return None
+
+
+def widens(source: str, target: str) -> bool:
+    """Whether every value of type ``source`` fits ``target`` exactly (so a cast cannot fail)."""
+    if source == target:
+        return True
+    if source in _INTEGERS and target in _INTEGERS:
+        return _INTEGERS.index(source) <= _INTEGERS.index(target)
+    a, b = _decimal(source), _decimal(target)
+    if a and b:
+        return b[1] >= a[1] and (b[0] - b[1]) >= (a[0] - a[1])
+    if source in _INTEGERS and b:
+        digits = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}[source]
+        return b[0] - b[1] >= digits
+    return target == "string" and source in (*_INTEGERS, "date")
+
+
 def read_typed(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read the named columns of a source extract, cast to their declared types.
 
@@ -106,6 +131,8 @@ def read_typed(spark: SparkSession, root: str, name: str, columns: list[str] | N
         target = declared[c]
         if fields[c] == target:
             cols.append(F.col(c))
+        elif widens(fields[c], target):
+            cols.append(F.col(c).cast(target).alias(c))
         else:
             cols.append(strict_cast(c, target, name))
     return raw.select(*cols)
