@@ -19,7 +19,8 @@ from ..spec import TableSpec, conform, not_null_guard
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str = "warehouse"):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = "warehouse"):
+        """``database`` None keeps the tables out of the session catalog (internal stores)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
@@ -29,6 +30,8 @@ class Warehouse:
 
     def create_namespace(self) -> None:
         """Create the target namespace if absent."""
+        if self.database is None:
+            return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def exists(self, name: str) -> bool:
@@ -65,6 +68,8 @@ class Warehouse:
         return self.read(spec)
 
     def _register(self, spec: TableSpec) -> None:
+        if self.database is None:
+            return
         self.create_namespace()
         qualified = f"`{self.database}`.`{spec.name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")

@@ -17,7 +17,7 @@ from .sources import run_to_end, stream_extract
 
 
 def stream_customer_upserts(
-    spark: SparkSession, landing_dir: str, accounts: DataFrame, root: str, checkpoint: str
+    spark: SparkSession, landing_dir: str, accounts: DataFrame, root: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
     root = root.rstrip("/")
 
@@ -35,6 +35,6 @@ def stream_customer_upserts(
             version(batch_id + 1))
         batch.unpersist()
 
-    run_to_end(stream_extract(spark, landing_dir, "customer_updates").writeStream.foreachBatch(each), checkpoint)
+    run_to_end(stream_extract(spark, landing_dir, "customer_updates", max_files).writeStream.foreachBatch(each), checkpoint)
     latest = spark.read.parquet(f"{root}/state").agg({"v": "max"}).first()[0]
     return current_records(spark.read.parquet(version(latest)).drop("v")).select(KEY, *ATTRIBUTES, "last_change_seq")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .sources import run_to_end, stream_extract
 
 
-def stream_order_line_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str) -> DataFrame:
-    lines = stream_extract(spark, landing_dir, "order_line")
+def stream_order_line_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+    lines = stream_extract(spark, landing_dir, "order_line", max_files)
     distinct = lines.dropDuplicates(lines.columns)
     run_to_end(distinct.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.schema(lines.schema).parquet(output)

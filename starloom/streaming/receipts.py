@@ -22,9 +22,9 @@ def on_time(receipt: str = "l_receiptdate", arrived: str = "ingested_at"):
     return F.col(receipt).isNotNull() & (F.col(arrived) < deadline)
 
 
-def stream_daily_receipts(spark: SparkSession, landing_dir: str, root: str, checkpoint: str) -> DataFrame:
+def stream_daily_receipts(spark: SparkSession, landing_dir: str, root: str, checkpoint: str, max_files: int = 1) -> DataFrame:
     root = root.rstrip("/")
-    lines = stream_extract(spark, landing_dir, "order_line")
+    lines = stream_extract(spark, landing_dir, "order_line", max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("__on_time", on_time()).persist()
