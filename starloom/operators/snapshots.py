@@ -66,6 +66,17 @@ def periodic_snapshot(
     return grouped.unionByName(zeros)
 
 
+def join_date_spine(facts: DataFrame, calendar: DataFrame, date_key: str, calendar_key: str = "key") -> DataFrame:
+    """Right outer join of facts to the calendar: every calendar row stays, facts outside it go.
+
+    This is the direct form of the periodic snapshot's input; ``periodic_snapshot`` computes
+    the same result without shuffling facts towards the calendar keys.
+    """
+    cal = calendar.select(F.col(calendar_key).alias("__period"))
+    return facts.join(cal, facts[date_key] == cal["__period"], "right").drop(date_key).withColumnRenamed(
+        "__period", date_key)
+
+
 def rollup_period(
     snapshot: DataFrame, period: Column, period_name: str, dims: list[str], measures: list[str]
 ) -> DataFrame:

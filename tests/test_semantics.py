@@ -103,3 +103,17 @@ def test_calendar_attributes(spark):
 def test_reversed_calendar_is_rejected(spark):
     with pytest.raises(ValueError):
         date_dim(spark, d(1999, 1, 1), d(1998, 1, 1))
+
+
+def test_snapshot_equals_outer_join_form(spark, sf001):
+    from starloom.operators.facts import default_unknown_keys
+    from starloom.operators.snapshots import join_date_spine
+    from starloom.plans.warehouse import MEASURES, Sources, snapshot_measures
+
+    src = Sources(spark, sf001)
+    facts = src.sales_facts()
+    joined = join_date_spine(facts, src.date_dim(), "receipt_date_key")
+    direct = default_unknown_keys(joined, ["customer_key", "part_key"]).groupBy(
+        "receipt_date_key", "customer_key", "part_key").agg(*[e.alias(n) for n, e in snapshot_measures().items()])
+    cols = ["receipt_date_key", "customer_key", "part_key", *MEASURES]
+    assert sorted(direct.select(*cols).collect()) == sorted(src.daily_sales_snapshot(facts).select(*cols).collect())
