@@ -457,3 +457,23 @@ def parts_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
     sold = src.sales_facts().select(F.col("part_key").alias("key")).distinct()
     return (src.parts_dim().where(F.col("key") != -1).join(sold, "key", "left_anti")
             .select("key", "name", "brand", "price"))
+
+
+def sales_by_market_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales by the buyer's market segment, with segment codes upper-cased and trimmed.
+
+    The customer dimension carries no segment, so the extract supplies it; facts are first
+    summed per customer, then joined to the extract.  Unknown or unmatched customers and blank
+    segments fall under 'UNKNOWN'.
+    """
+    src = Sources(spark, source_dir)
+    per_customer = src.sales_facts().groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_sales").alias("net_sales"))
+    segments = src.table("customer_master", ["c_custkey", "c_mktsegment"]).select(
+        F.col("c_custkey").alias("customer_key"), F.upper(F.trim("c_mktsegment")).alias("segment"))
+    joined = per_customer.join(segments, "customer_key", "left").withColumn(
+        "segment", F.when(F.col("segment").isNull() | (F.col("segment") == ""), "UNKNOWN").otherwise(F.col("segment")))
+    return joined.groupBy("segment").agg(
+        F.count(F.when(F.col("customer_key") != -1, 1)).cast("bigint").alias("customers"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("net_sales"), F.lit(0)).cast("decimal(38,2)").alias("net_sales"))

@@ -19,6 +19,27 @@ LOCAL_CONF = {
 }
 
 
+# Settings for running the jobs on a cluster over large extracts.  Shuffles start with many
+# partitions and adaptive execution coalesces them to about the advisory size, splits skewed
+# join partitions, and rebalances partitioned writes; the broadcast threshold stays at Spark's
+# size-checked default; stateful streams keep their state in RocksDB instead of the heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.ui.enabled": "false",
+}
+
+
 def local_session(cores: str = "*", app_name: str = "starloom", extra: dict | None = None) -> SparkSession:
     """A local session with the settings the warehouse jobs assume (AQE on, UTC, ANSI)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)

@@ -39,6 +39,7 @@ WITH_SQL = {
     "snapshot_reconciliation": reports.snapshot_reconciliation,
     "customers_without_sales": reports.customers_without_sales,
     "parts_never_sold": reports.parts_never_sold,
+    "sales_by_market_segment": reports.sales_by_market_segment,
     "audit_fact_line_keys": audits.audit_fact_line_keys,
     "audit_primary_keys": audits.audit_primary_keys,
     "audit_foreign_keys": audits.audit_foreign_keys,
