@@ -35,8 +35,9 @@ def global_rank(
     """Rank every row by ``order`` (a total order) and add the running sum of ``value``.
 
     ``rank`` counts 1, 2, 3 without gaps; ``running`` is the sum of ``value`` over rows ranked
-    up to and including this one; ``total_name``, when given, holds the sum over all rows.  The sorted rows are checkpointed to the shared folder so the
-    range partitioning is computed once and survives lost executors.
+    up to and including this one; ``total_name``, when given, holds the sum over all rows.
+    The sorted rows are checkpointed to the shared folder so the range partitioning is
+    computed once and survives lost executors.
     """
     spark = df.sparkSession
     shared_dir(spark)
