@@ -24,7 +24,7 @@ from .warehouse import Sources
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct buying customers per receipt month, within about ``rsd`` relative error."""
     src = Sources(spark, source_dir)
-    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key").where(F.col("customer_key") != -1)
+    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key", rows=src.calendar_rows).where(F.col("customer_key") != -1)
     return facts.groupBy(_month_of("receipt_date_key").alias("receipt_month_key")).agg(
         F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers"))
 

@@ -11,11 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import date_key, month_index, quarter_key
-from ..operators.joins import lookup
+from ..operators.dimensions import day_count
+from ..operators.joins import broadcast_if_bounded, lookup
 from ..operators.ranking import global_rank, top_k
 from ..operators.snapshots import rollup_period, total
 from ..operators.star import Lookup, star_query
-from .warehouse import MEASURES, PARTS_DIM, SALES_FACTS, Sources, daily_snapshot, snapshot_measures
+from .warehouse import (
+    DEFAULT_END,
+    DEFAULT_START,
+    MEASURES,
+    PARTS_DIM,
+    SALES_FACTS,
+    Sources,
+    daily_snapshot,
+    snapshot_measures,
+)
 
 UNKNOWN_REGION = "unknown region"
 
@@ -50,12 +60,18 @@ def net_sales_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- helpers -------------------------------------------------------------------------------
 
-def _in_calendar(facts: DataFrame, dates: DataFrame, role: str, known_only: bool = True) -> DataFrame:
-    """Fact rows whose ``role`` key is a calendar key (other than -1 when ``known_only``)."""
+def _in_calendar(facts: DataFrame, dates: DataFrame, role: str, known_only: bool = True,
+                 rows: int | None = None) -> DataFrame:
+    """Fact rows whose ``role`` key is a calendar key (other than -1 when ``known_only``).
+
+    The calendar keys are broadcast when ``rows`` (the calendar's size, fixed by its bounds)
+    is within the broadcast limit; the default calendar has 2,558 rows.
+    """
     keys = dates.select(F.col("key").alias("__k"))
     if known_only:
         keys = keys.where(F.col("__k") != -1)
-    return facts.join(F.broadcast(keys), facts[role] == F.col("__k"), "left_semi")
+    rows = day_count(DEFAULT_START, DEFAULT_END) + 1 if rows is None else rows
+    return facts.join(broadcast_if_bounded(keys, rows), facts[role] == F.col("__k"), "left_semi")
 
 
 def _month_of(day_key: str):
@@ -104,7 +120,7 @@ def top_customers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_parts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five parts with the most units received in each calendar month."""
     src = Sources(spark, source_dir)
-    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key").where(F.col("part_key") != -1)
+    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key", rows=src.calendar_rows).where(F.col("part_key") != -1)
     totals = facts.groupBy(_month_of("receipt_date_key").alias("receipt_month_key"), "part_key").agg(
         F.coalesce(F.sum("num_parts"), F.lit(0)).alias("num_parts"))
     ranked = top_k(totals, ["receipt_month_key"], [F.col("num_parts").desc(), F.col("part_key").asc()], 5)
@@ -119,7 +135,7 @@ def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     the running window over a customer is bounded by the calendar length.
     """
     src = Sources(spark, source_dir)
-    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key")
+    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key", rows=src.calendar_rows)
     monthly = facts.groupBy("customer_key", _month_of("receipt_date_key").alias("receipt_month_key")).agg(
         F.coalesce(F.sum("net_sales"), F.lit(0)).alias("net_sales"))
     w = Window.partitionBy("customer_key").orderBy("receipt_month_key").rowsBetween(Window.unboundedPreceding, 0)
@@ -128,7 +144,7 @@ def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _region_months(src: Sources) -> DataFrame:
-    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key").withColumn(
+    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key", rows=src.calendar_rows).withColumn(
         "receipt_month_key", _month_of("receipt_date_key"))
     customers = src.customers_dim()
     sales = _region_totals(facts, customers, "receipt_month_key")
@@ -160,7 +176,7 @@ def year_to_date_sales_by_region(spark: SparkSession, source_dir: str) -> DataFr
 def region_moving_average_7d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seven-day moving average of daily net sales per region; empty days count as zero."""
     src = Sources(spark, source_dir)
-    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key")
+    facts = _in_calendar(src.sales_facts(), src.date_dim(), "receipt_date_key", rows=src.calendar_rows)
     customers = src.customers_dim()
     sales = _region_totals(facts, customers, "receipt_date_key")
     grid = _region_grid(customers, src, "receipt_date_key", "day")
@@ -173,7 +189,7 @@ def region_moving_average_7d(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers grouped by the month of their first order, and how many order again later."""
     src = Sources(spark, source_dir)
-    facts = _in_calendar(src.sales_facts(), src.date_dim(), "order_date_key").where(F.col("customer_key") != -1)
+    facts = _in_calendar(src.sales_facts(), src.date_dim(), "order_date_key", rows=src.calendar_rows).where(F.col("customer_key") != -1)
     active = facts.select("customer_key", _month_of("order_date_key").alias("order_month")).distinct()
     cohorts = active.groupBy("customer_key").agg(F.min("order_month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -181,7 +197,7 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     counts = active.join(cohorts, "customer_key").groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers"))
     # One row per cohort month: bounded by the calendar's months.
-    return counts.join(F.broadcast(sizes), "cohort_month").select(
+    return counts.join(broadcast_if_bounded(sizes, src.month_rows), "cohort_month").select(
         "cohort_month", "months_since", F.col("cohort_size").cast("bigint"),
         F.col("active_customers").cast("bigint"))
 
@@ -238,7 +254,7 @@ def basket_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, lines and mean lines per order, by order month."""
     src = Sources(spark, source_dir)
     dates = src.date_dim().where(F.col("key") != -1)
-    facts = lookup(src.sales_facts(), F.broadcast(dates), "order_date_key",
+    facts = lookup(src.sales_facts(), broadcast_if_bounded(dates, src.calendar_rows), "order_date_key",
                    {"year": "year", "month_number": "month_number"}).where(F.col("year").isNotNull())
     per_order = facts.groupBy("order_num", "year", "month_number").agg(F.count(F.lit(1)).alias("__lines"))
     out = per_order.groupBy("year", "month_number").agg(
@@ -310,7 +326,8 @@ def late_receipt_rate_by_month(spark: SparkSession, source_dir: str) -> DataFram
     """Share of lines received after their committed date, by commit month."""
     src = Sources(spark, source_dir)
     dates = src.date_dim()
-    facts = _in_calendar(_in_calendar(src.sales_facts(), dates, "commit_date_key"), dates, "receipt_date_key")
+    commits = _in_calendar(src.sales_facts(), dates, "commit_date_key", rows=src.calendar_rows)
+    facts = _in_calendar(commits, dates, "receipt_date_key", rows=src.calendar_rows)
     out = star_query(
         facts, [year_lookup(dates, "commit_date_key", src.calendar_rows, extra={"month_number": "month_number"})],
         by=["year", "month_number"],
@@ -324,8 +341,8 @@ def delivery_days_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to receipt per order year: count, shortest, longest and mean."""
     src = Sources(spark, source_dir)
     dates = src.date_dim().where(F.col("key") != -1)
-    facts = lookup(src.sales_facts(), F.broadcast(dates), "order_date_key", {"order_year": "year", "__od": "date"})
-    facts = lookup(facts, F.broadcast(dates), "receipt_date_key", {"__rd": "date"})
+    facts = lookup(src.sales_facts(), broadcast_if_bounded(dates, src.calendar_rows), "order_date_key", {"order_year": "year", "__od": "date"})
+    facts = lookup(facts, broadcast_if_bounded(dates, src.calendar_rows), "receipt_date_key", {"__rd": "date"})
     facts = facts.where(F.col("__od").isNotNull() & F.col("__rd").isNotNull()).withColumn(
         "__days", F.datediff("__rd", "__od"))
     out = facts.groupBy("order_year").agg(
@@ -412,7 +429,7 @@ def out_of_calendar_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     keys = src.date_dim().select(F.col("key").alias("__k"))
     facts = src.sales_facts().where(F.col("receipt_date_key") != -1).join(
-        F.broadcast(keys), F.col("receipt_date_key") == F.col("__k"), "left_anti")
+        broadcast_if_bounded(keys, src.calendar_rows), F.col("receipt_date_key") == F.col("__k"), "left_anti")
     out = star_query(facts, [], by=["receipt_date_key"],
                      sums={"gross_sales": F.col("gross_sales"), "net_sales": F.col("net_sales")},
                      counts={"lines": None})
@@ -426,7 +443,7 @@ def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = src.sales_facts()
     daily = src.daily_sales_snapshot(facts)
     monthly = src.monthly_sales_snapshot(daily)
-    kept = facts.join(F.broadcast(src.date_dim().select(F.col("key").alias("__k"))),
+    kept = facts.join(broadcast_if_bounded(src.date_dim().select(F.col("key").alias("__k")), src.calendar_rows),
                       F.col("receipt_date_key") == F.col("__k"), "left_semi")
     fact_totals = kept.agg(*[expr.alias(name) for name, expr in snapshot_measures().items()])
 
