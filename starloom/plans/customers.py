@@ -26,7 +26,7 @@ from ..operators.joins import broadcast_small
 from ..operators.sequence import forward_fill
 from ..session import run_dir
 from ..sources.tables import read_typed
-from .warehouse import Sources, customers_dim
+from .warehouse import CUSTOMERS_DIM, Sources, customers_dim, store_table
 
 KEY = "c_custkey"
 ATTRIBUTES = ["c_name", "c_address", "c_nationkey", "c_phone", "c_mktsegment", "c_acctbal"]
@@ -42,9 +42,14 @@ def opening_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_typed(spark, source_dir, "customer_master", [KEY, *ATTRIBUTES])
 
 
-def customer_change_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Change-feed rows whose operation code is missing or unknown."""
-    return quarantine_changes(change_feed(spark, source_dir), keep=["change_seq", KEY, "op"])
+def customer_change_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Change-feed rows whose operation code is missing or unknown, written to a side table.
+
+    The merges never see these rows: they read only ``valid_changes``.
+    """
+    path = f"{target or run_dir(spark, 'customer-quarantine')}/quarantine"
+    quarantine_changes(change_feed(spark, source_dir), keep=["change_seq", KEY, "op"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,11 +107,12 @@ def customers_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.select(KEY, F.col("version").cast("int"), "valid_from", "valid_to", "is_current", *ATTRIBUTES)
 
 
-def customers_dim_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension rebuilt from the merged current state of the accounts."""
+def customers_dim_current(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The customer dimension rebuilt from the merged current state of the accounts, stored."""
     src = Sources(spark, source_dir)
     current = customers_dim_upsert(spark, source_dir)
-    return customers_dim(current, src.table("geo_nation"), src.table("geo_region"))
+    dim = customers_dim(current, src.table("geo_nation"), src.table("geo_region"))
+    return store_table(spark, dim, CUSTOMERS_DIM, target)
 
 
 def sales_by_customer_nation_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

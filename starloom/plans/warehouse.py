@@ -26,6 +26,8 @@ from ..operators.dimensions import (
 )
 from ..operators.facts import default_unknown_key, require_grain, status_flag, join_header_lines
 from ..operators.snapshots import flagged_total, periodic_snapshot, rollup_period, total
+from ..session import run_dir
+from ..sources.store import Warehouse
 from ..sources.tables import WAREHOUSE_COLUMNS, read_typed
 from ..spec import ColumnSpec as C
 from ..spec import TableSpec, conform
@@ -295,14 +297,34 @@ def _with_bounds(spark, source_dir, start, end) -> Sources:
     return Sources(spark, source_dir, start or DEFAULT_START, end or DEFAULT_END)
 
 
-def customers_dim_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension from the customer master and geography extracts."""
-    return Sources(spark, source_dir).customers_dim()
+def store_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: str | None,
+                partitions: dict | None = None) -> DataFrame:
+    """Write ``df`` as table ``spec`` under ``target`` (replacing it) and return the stored table.
+
+    Without a target a new folder under the shared folder is used.
+    """
+    wh = Warehouse(spark, target or run_dir(spark, "warehouse"))
+    return wh.write(df, spec, partitions)
+
+
+def receipt_month_partitions() -> dict:
+    """How the daily snapshot is stored: split by receipt month (-1 for the unknown day)."""
+    return {"receipt_month": month_key("receipt_date_key")}
+
+
+def month_partitions() -> dict:
+    """How the monthly snapshot is stored: split by its month key."""
+    return {"receipt_month": F.col("reciept_month_key")}
+
+
+def customers_dim_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Customer dimension from the customer master and geography extracts, stored."""
+    return store_table(spark, Sources(spark, source_dir).customers_dim(), CUSTOMERS_DIM, target)
 
 
-def parts_dim_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Part dimension from the part catalogue."""
-    return Sources(spark, source_dir).parts_dim()
+def parts_dim_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Part dimension from the part catalogue, stored."""
+    return store_table(spark, Sources(spark, source_dir).parts_dim(), PARTS_DIM, target)
 
 
 def date_dim_table(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
@@ -315,16 +337,20 @@ def month_dim_table(spark: SparkSession, source_dir: str, start=None, end=None)
     return _with_bounds(spark, source_dir, start, end).month_dim()
 
 
-def sales_facts_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line fact from the order lines and order headers."""
-    return Sources(spark, source_dir).sales_facts()
+def sales_facts_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Line fact from the order lines and order headers, stored."""
+    return store_table(spark, Sources(spark, source_dir).sales_facts(), SALES_FACTS, target)
 
 
-def daily_sales_snapshot_table(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Daily snapshot by receipt day, with zero rows for empty calendar days."""
-    return _with_bounds(spark, source_dir, start, end).daily_sales_snapshot()
+def daily_sales_snapshot_table(spark: SparkSession, source_dir: str, target: str | None = None,
+                               start=None, end=None) -> DataFrame:
+    """Daily snapshot by receipt day, with zero rows for empty calendar days, stored by month."""
+    daily = _with_bounds(spark, source_dir, start, end).daily_sales_snapshot()
+    return store_table(spark, daily, DAILY_SALES_SNAPSHOT, target, receipt_month_partitions())
 
 
-def monthly_sales_snapshot_table(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Monthly snapshot rolled up from the daily one."""
-    return _with_bounds(spark, source_dir, start, end).monthly_sales_snapshot()
+def monthly_sales_snapshot_table(spark: SparkSession, source_dir: str, target: str | None = None,
+                                 start=None, end=None) -> DataFrame:
+    """Monthly snapshot rolled up from the daily one, stored by month."""
+    monthly = _with_bounds(spark, source_dir, start, end).monthly_sales_snapshot()
+    return store_table(spark, monthly, MONTHLY_SALES_SNAPSHOT, target, month_partitions())
