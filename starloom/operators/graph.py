@@ -3,8 +3,9 @@
 Records that share a token (a phone number, a name and address) are linked, and components
 are the sets of records connected through chains of shared tokens.  Each component is labelled
 by its smallest record id, found by alternating minimum-label propagation: every token takes
-the smallest label of its records, then every record the smallest label of its tokens, until
-no label changes.  Each round is two grouped aggregations (partially combined, so a token
+the smallest label of its records, then every record the smallest label of its tokens, and
+then the label of its label (pointer jumping, so a long chain of links is spanned in a number
+of rounds that grows with the logarithm of its length), until no label changes.  Each round is two grouped aggregations (partially combined, so a token
 shared by a large share of the records is reduced before it is shuffled) and the pairs within
 a group are never enumerated.  Labels are checkpointed to the shared folder every round.
 """
@@ -25,9 +26,15 @@ def connected_components(edges: DataFrame, node: str, token: str, max_rounds: in
     for _ in range(max_rounds):
         token_labels = links.join(labels, "__n").groupBy("__t").agg(F.min("__label").alias("__tl"))
         proposed = links.join(token_labels, "__t").groupBy("__n").agg(F.min("__tl").alias("__new"))
-        updated = labels.join(proposed, "__n", "left").select(
-            "__n", F.least("__label", F.coalesce("__new", "__label")).alias("__label"),
-            (F.coalesce("__new", "__label") < F.col("__label")).alias("__changed")).checkpoint()
+        stepped = labels.join(proposed, "__n", "left").select(
+            "__n", "__label", F.least("__label", F.coalesce("__new", "__label")).alias("__next"))
+        # Pointer jumping: take the label of the node the new label names.
+        hops = stepped.select(F.col("__n").alias("__via"), F.col("__next").alias("__hop"))
+        updated = stepped.join(hops, stepped["__next"] == hops["__via"], "left").select(
+            "__n", F.least("__next", F.coalesce("__hop", "__next")).alias("__new_label"), "__label")
+        updated = updated.select(
+            "__n", F.col("__new_label").alias("__label"),
+            (F.col("__new_label") < F.col("__label")).alias("__changed")).checkpoint()
         changed = updated.where("__changed").limit(1).count()
         labels = updated.drop("__changed")
         if changed == 0:

@@ -79,3 +79,13 @@ def test_matches_brute_force_on_extract(spark, sf001):
     rows = [tuple(r) for r in df.collect()]
     got = {r.c_custkey: (r.cluster_id, r.cluster_size) for r in duplicate_clusters(df).collect()}
     assert got == brute_force(rows)
+
+
+def test_long_chain_converges(spark):
+    from starloom.operators.graph import connected_components
+
+    # A made-up chain of 300 accounts, each sharing a token with the next.
+    edges = [(i, f"t{i}") for i in range(300)] + [(i + 1, f"t{i}") for i in range(299)]
+    df = spark.createDataFrame(edges[::-1], "node bigint, token string")
+    got = {r.node: r.component for r in connected_components(df, "node", "token", max_rounds=20).collect()}
+    assert got == {i: 0 for i in range(300)}
