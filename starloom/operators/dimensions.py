@@ -63,16 +63,15 @@ def project_columns(df: DataFrame, mapping: dict[str, str | Column]) -> DataFram
 
 
 def flatten_hierarchy(base: DataFrame, lookups: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Chain inner joins of ``base`` to small lookup tables.
+    """Chain inner joins of ``base`` to lookup tables, smallest hierarchy level last.
 
     Each lookup is ``(table, base_column, lookup_column)``.  Rows without a match leave the
-    result, as an inner join does.  Lookups are broadcast when their size check passes.
+    result, as an inner join does.  No hint is given: Spark broadcasts a lookup whose size
+    statistics fall under its broadcast threshold and shuffles otherwise.
     """
-    from .joins import broadcast_small
-
     out = base
     for table, left_col, right_col in lookups:
-        out = out.join(broadcast_small(table), out[left_col] == table[right_col], "inner")
+        out = out.join(table, out[left_col] == table[right_col], "inner")
     return out
 
 

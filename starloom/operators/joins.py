@@ -20,17 +20,6 @@ def broadcast_if_bounded(df: DataFrame, rows: int | None, limit: int = BROADCAST
     return df
 
 
-def broadcast_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup table after checking its size.
-
-    Meant for lookups that are small by nature (geography, calendars).  The check counts at
-    most ``limit + 1`` rows, so it stays cheap when the table turns out large, and a large
-    table falls back to a shuffle join.
-    """
-    rows = df.limit(limit + 1).count()
-    return broadcast_if_bounded(df, rows, limit)
-
-
 def lookup(
     facts: DataFrame,
     dim: DataFrame,

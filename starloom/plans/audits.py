@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.audit import audit_foreign_keys as foreign_key_counts
 from ..operators.audit import audit_primary_key, not_null_counts, orphan_profile
-from ..operators.joins import broadcast_if_bounded, broadcast_small
+from ..operators.joins import broadcast_if_bounded
 from ..sources.tables import SOURCE_SCHEMAS, WAREHOUSE_COLUMNS, read_typed
 from .warehouse import ALL_SPECS, DEFAULT_END, DEFAULT_START, SALES_FACTS, Sources
 
@@ -149,13 +149,13 @@ def customer_dimension_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     nations = src.table("geo_nation")
     regions = src.table("geo_region").select(F.col("r_regionkey").alias("__rk")).distinct()
-    # Per nation key: whether some row of it names an existing region, or a NULL one.  Both
-    # geography tables are small; they are broadcast after a size check.
-    status = (nations.join(broadcast_small(regions), nations.n_regionkey == F.col("__rk"), "left")
+    # Per nation key: whether some row of it names an existing region, or a NULL one.  The
+    # geography tables are tiny files; Spark's size-checked threshold broadcasts them.
+    status = (nations.join(regions, nations.n_regionkey == F.col("__rk"), "left")
               .groupBy("n_nationkey").agg(F.max(F.col("__rk").isNotNull()).alias("__has_region"),
                                           F.max(F.col("n_regionkey").isNull()).alias("__null_region")))
     customers = src.table("customer_master", ["c_custkey", "c_nationkey"])
-    joined = customers.join(broadcast_small(status), customers.c_nationkey == status.n_nationkey, "left")
+    joined = customers.join(status, customers.c_nationkey == status.n_nationkey, "left")
     reason = (F.when(F.col("c_nationkey").isNull(), "null nation")
               .when(F.col("n_nationkey").isNull(), "unknown nation")
               .when(F.col("__has_region"), None)

@@ -22,7 +22,6 @@ from ..operators.changes import (
     version_history,
 )
 from ..operators.graph import connected_components
-from ..operators.joins import broadcast_small
 from ..operators.sequence import forward_fill
 from ..session import run_dir
 from ..sources.tables import read_typed
@@ -148,7 +147,7 @@ def sales_by_customer_nation_as_of(spark: SparkSession, source_dir: str) -> Data
         F.col("__version").isNull())
     v = F.col("__in_force")
     nationkey = F.when(v.isNotNull() & (v["valid_to"].isNull() | (v["valid_to"] >= F.col("__t"))), v["c_nationkey"])
-    nations = broadcast_small(src.table("geo_nation").select("n_nationkey", "n_name"))
+    nations = src.table("geo_nation").select("n_nationkey", "n_name")
     named = filled.withColumn("__nk", nationkey).join(nations, F.col("__nk") == F.col("n_nationkey"), "left")
     resolved = named.select(F.coalesce("n_name", F.lit("unknown nation")).alias("nation"),
                             F.year(day_of_key("order_date_key")).alias("order_year"), "lines", "net_sales")

@@ -108,7 +108,8 @@ def customers_dim(customer: DataFrame, nation: DataFrame, region: DataFrame) ->
     """Customers with their nation and region names, plus the unknown member.
 
     Inner joins: a customer whose nation, or whose nation's region, is NULL or unmatched is
-    left out.  Values are copied exactly.  The two geography tables are small and broadcast.
+    left out.  Values are copied exactly.  The geography tables are tiny files, which Spark's
+    size-checked broadcast threshold broadcasts.
     """
     nation_regions = flatten_hierarchy(nation, [(region, "n_regionkey", "r_regionkey")]).select(
         F.col("n_nationkey"), F.col("n_name"), F.col("r_name")
@@ -261,17 +262,24 @@ class Sources:
     def month_rows(self) -> int:
         return month_count(self.start, self.end) + 1
 
+    def _memo(self, name: str, build) -> DataFrame:
+        """Build each table's plan once per ``Sources``; queries that use a table twice share it."""
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
     def customers_dim(self) -> DataFrame:
-        return customers_dim(self.table("customer_master"), self.table("geo_nation"), self.table("geo_region"))
+        return self._memo("customers_dim", lambda: customers_dim(
+            self.table("customer_master"), self.table("geo_nation"), self.table("geo_region")))
 
     def parts_dim(self) -> DataFrame:
-        return parts_dim(self.table("part_catalog"))
+        return self._memo("parts_dim", lambda: parts_dim(self.table("part_catalog")))
 
     def date_dim(self) -> DataFrame:
-        return date_dim(self.spark, self.start, self.end)
+        return self._memo("date_dim", lambda: date_dim(self.spark, self.start, self.end))
 
     def month_dim(self) -> DataFrame:
-        return month_dim(self.spark, self.start, self.end)
+        return self._memo("month_dim", lambda: month_dim(self.spark, self.start, self.end))
 
     def order_line(self) -> DataFrame:
         return self.table("order_line")
@@ -281,16 +289,19 @@ class Sources:
         return self.table("order_line", [*WAREHOUSE_COLUMNS["order_line"], "ingested_at"])
 
     def sales_facts(self, order_line: DataFrame | None = None) -> DataFrame:
-        lines = self.order_line() if order_line is None else order_line
-        return sales_facts(lines, self.table("order_header"))
+        if order_line is not None:
+            return sales_facts(order_line, self.table("order_header"))
+        return self._memo("sales_facts", lambda: sales_facts(self.order_line(), self.table("order_header")))
 
     def daily_sales_snapshot(self, facts: DataFrame | None = None) -> DataFrame:
-        facts = self.sales_facts() if facts is None else facts
-        return daily_sales_snapshot(facts, self.date_dim(), self.calendar_rows)
+        if facts is not None:
+            return daily_sales_snapshot(facts, self.date_dim(), self.calendar_rows)
+        return self._memo("daily", lambda: daily_sales_snapshot(self.sales_facts(), self.date_dim(), self.calendar_rows))
 
     def monthly_sales_snapshot(self, daily: DataFrame | None = None) -> DataFrame:
-        daily = self.daily_sales_snapshot() if daily is None else daily
-        return monthly_sales_snapshot(daily)
+        if daily is not None:
+            return monthly_sales_snapshot(daily)
+        return self._memo("monthly", lambda: monthly_sales_snapshot(self.daily_sales_snapshot()))
 
 
 def _with_bounds(spark, source_dir, start, end) -> Sources:

@@ -3,7 +3,7 @@ products, and the small sides that are broadcast are the size-bounded ones."""
 
 import pytest
 
-from starloom.plans import audits, customers, reports, warehouse
+from starloom.plans import audits, customers, reports
 from starloom.plans.warehouse import Sources
 
 
@@ -17,9 +17,17 @@ def test_fact_scan_is_pruned_and_filtered(spark, sf001):
     assert "l_comment" not in p and "o_comment" not in p
 
 
+def daily_snapshot_plan(spark, source_dir):
+    return Sources(spark, source_dir).daily_sales_snapshot()
+
+
+def monthly_snapshot_plan(spark, source_dir):
+    return Sources(spark, source_dir).monthly_sales_snapshot()
+
+
 QUERIES = [
     reports.net_sales_by_region_year, reports.top_customers_by_region, reports.region_moving_average_7d,
-    reports.part_pareto_share, reports.sales_cube_region_brand_year, warehouse.daily_sales_snapshot_table,
+    reports.part_pareto_share, reports.sales_cube_region_brand_year, daily_snapshot_plan, monthly_snapshot_plan,
     audits.audit_foreign_keys, customers.sales_by_customer_nation_as_of, reports.snapshot_reconciliation,
 ]
 
@@ -38,7 +46,7 @@ def test_no_python_rows_and_no_cartesian(spark, sf001, query):
 
 
 def test_snapshot_semi_joins_the_broadcast_calendar(spark, sf001):
-    p = plan(warehouse.daily_sales_snapshot_table(spark, sf001))
+    p = plan(daily_snapshot_plan(spark, sf001))
     assert "BroadcastHashJoin" in p and "LeftSemi" in p
 
 
