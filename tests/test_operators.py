@@ -55,3 +55,12 @@ def test_top_k_keeps_first_k_per_group(spark):
     got = top_k(df, ["g"], [F.col("i").desc()], 3).collect()
     assert sorted((r.g, r.i, r.rank) for r in got) == [
         (1, 1, 3), (1, 2, 2), (1, 3, 1), (2, 5, 3), (2, 6, 2), (2, 7, 1)]
+
+
+def test_hot_key_is_split_across_chunks(spark):
+    from starloom.operators.sequence import _chunked
+
+    df = made_up_events(spark, n=2000, seed=13)
+    hot = df.where("k = 0").count()
+    sizes = [r["count"] for r in _chunked(df, "seq", 16).where("k = 0").groupBy("__chunk").count().collect()]
+    assert len(sizes) >= 12 and max(sizes) <= hot / 4
