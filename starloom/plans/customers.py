@@ -61,7 +61,8 @@ class CustomerStore:
     """The stored current state of customer accounts, merged from change batches.
 
     Each merge writes a new version of the state under ``root`` (a plan never overwrites
-    what it reads), and appends the batch's quarantined rows to ``root/quarantine``.
+    what it reads), and the batch's quarantined rows to ``root/quarantine`` under the same
+    version, so a merge that is rerun replaces its own quarantine rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -78,7 +79,7 @@ class CustomerStore:
         return self.spark.read.parquet(self._path(self.version))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        quarantine_changes(batch).write.mode("append").parquet(f"{self.root}/quarantine")
+        quarantine_changes(batch).write.mode("overwrite").parquet(f"{self.root}/quarantine/v={self.version + 1:06d}")
         merged = merge_current_state(self.state(), valid_changes(batch), KEY, ATTRIBUTES)
         merged.write.mode("overwrite").parquet(self._path(self.version + 1))
         self.version += 1
@@ -87,6 +88,9 @@ class CustomerStore:
     def current(self) -> DataFrame:
         return current_records(self.state()).select(KEY, *ATTRIBUTES, "last_change_seq")
 
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/quarantine")
+
 
 def customers_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1 merge of the change feed into the opening extract: current state per account."""
