@@ -252,7 +252,8 @@ class Sources:
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         cols = WAREHOUSE_COLUMNS.get(name) if columns is None else columns
-        return read_typed(self.spark, self.root, name, cols)
+        key = ("table", name, tuple(cols) if cols is not None else None)
+        return self._memo(key, lambda: read_typed(self.spark, self.root, name, cols))
 
     @property
     def calendar_rows(self) -> int:
@@ -262,7 +263,7 @@ class Sources:
     def month_rows(self) -> int:
         return month_count(self.start, self.end) + 1
 
-    def _memo(self, name: str, build) -> DataFrame:
+    def _memo(self, name, build) -> DataFrame:
         """Build each table's plan once per ``Sources``; queries that use a table twice share it."""
         if name not in self._cache:
             self._cache[name] = build()
