@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 _BYTE_BASE, _ITEM_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -171,20 +171,24 @@ class Lookup:
         return found
 
 
-def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[pa.Array], list]) -> DataFrame:
+def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[pa.Array], list],
+                 keep_text: bool = True) -> DataFrame:
     """``docs`` and the columns ``make`` gives for each batch of texts, in one pass without a shuffle.
 
     A column of ``docs`` that has the name of an added one is replaced.  ``make`` takes the text
-    column without nulls and returns one array for each field of ``added``.
+    column without nulls and returns one array for each field of ``added``.  Without ``keep_text``
+    the texts don't come back from the Python workers.
     """
     names = {f.name.lower() for f in added}
-    kept = [c for c in docs.columns if c.lower() not in names]
-    source = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text}`"].alias("__text"))
+    kept = [c for c in docs.columns if c.lower() not in names and c.lower() != text.lower()]
+    stays = keep_text and text.lower() not in names
+    source = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text}`"])
+    fields = source.schema.fields[: len(kept) + stays]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = make(text_column(batch.column(len(kept))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], [*kept, *[f.name for f in added]])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(fields)], *made], [f.name for f in [*fields, *added]])
 
-    fields = [StructField(f.name, f.dataType, f.nullable) for f in source.schema.fields[: len(kept)]]
-    return source.mapInArrow(extend, StructType([*fields, *added.fields]))
+    return source.mapInArrow(extend, StructType([*fields, *added.fields])).select(
+        *[f"`{c}`" for c in docs.columns if c.lower() not in names and (stays or c.lower() != text.lower())], *added.fieldNames())

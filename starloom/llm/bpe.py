@@ -279,7 +279,7 @@ def encoder_of(tokens: list[bytes]) -> Encoder:
     return _encoders[key]
 
 
-def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
     """``docs`` with the token ids of the whole text.
 
     Special tokens are ordinary text.  A null or empty text has no ids.  Repeated rows and texts
@@ -294,7 +294,7 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "toke
             parts.append(pa.ListArray.from_arrays(pa.array(edge, pa.int32()), pa.array(made, pa.int32())))
         return [pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))]
 
-    return arrays.with_columns(docs, text, StructType([StructField(ids, ArrayType(IntegerType(), False), False)]), make)
+    return arrays.with_columns(docs, text, StructType([StructField(ids, ArrayType(IntegerType(), False), False)]), make, keep_text)
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -323,7 +323,7 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", into: str
 
 def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document: token count, a digest of the ids, and one of the bytes they decode to."""
-    decoded = decode(encode(docs, rank_path), rank_path)
+    decoded = decode(encode(docs, rank_path, keep_text=False), rank_path)
     joined = F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -88,7 +88,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str, most: int) -> list[DataF
     return [benchmark.where(F.pmod(F.xxhash64(item, text), F.lit(count)) == k) for k in range(count)]
 
 
-def _scan(docs: DataFrame, text: str, windows: object) -> DataFrame:
+def _scan(docs: DataFrame, text: str, windows: object, keep_text: bool) -> DataFrame:
     def make(column: pa.Array) -> list[pa.Array]:
         n_words, hits, items = [], [], []
         block = windows.value
@@ -106,11 +106,12 @@ def _scan(docs: DataFrame, text: str, windows: object) -> DataFrame:
         return [pa.array(np.concatenate(n_words) if n_words else np.zeros(0, np.int64), pa.int64()),
                 pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
 
-    return arrays.with_columns(docs, text, _FOUND, make)
+    return arrays.with_columns(docs, text, _FOUND, make, keep_text)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-                       item_text: str = "text", length: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                       item_text: str = "text", length: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS,
+                       keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` (numbers of words in a benchmark window), ``items`` and ``contaminated``.
 
     Words are runs of digits, letters with A-Z in lower case, and characters beyond ASCII.  An item
@@ -125,18 +126,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     scans = []
     blocks = _blocks(items, "item", "text", block_chars)
     if len(blocks) == 1:
-        found = _scan(docs, text, spark.sparkContext.broadcast(Windows([tuple(r) for r in blocks[0].collect()], length)))
+        found = _scan(docs, text, spark.sparkContext.broadcast(Windows([tuple(r) for r in blocks[0].collect()], length)), keep_text)
     else:
         # Each block's hits join on the row's content, so that repeated rows are found alike.
         key = F.xxhash64(F.col(text)), F.sha2(F.col(text), 256)
         keyed = docs.select(F.struct(key[0], key[1]).alias("key"), F.col(text).alias("text")).where("text is not null").dropDuplicates(["key"])
         for block in blocks:
             windows = spark.sparkContext.broadcast(Windows([tuple(r) for r in block.collect()], length))
-            scans.append(_scan(keyed, "text", windows).drop("text"))
+            scans.append(_scan(keyed, "text", windows, False))
         joined = reduce(DataFrame.unionByName, scans).groupBy("key").agg(
             F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        kept = [c for c in docs.columns if c.lower() not in ("n_words", "hit_words", "items")]
+        kept = [c for c in docs.columns if c.lower() not in ("n_words", "hit_words", "items") and (keep_text or c != text)]
         none = {"n_words": F.lit(0).cast("long"), "hit_words": F.array().cast("array<bigint>"), "items": F.array().cast("array<string>")}
         found = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), F.struct(key[0], key[1]).alias("key")).join(
             joined, "key", "left").select("row.*", *[F.coalesce(c, value).alias(c) for c, value in none.items()])
@@ -147,7 +148,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that aren't contaminated, unchanged."""
     plain = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[f"`{text}`"].alias("text"))
-    return find_contamination(plain, benchmark).where(~F.col("contaminated")).select("row.*")
+    return find_contamination(plain, benchmark, keep_text=False).where(~F.col("contaminated")).select("row.*")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -181,7 +182,7 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many words lie in benchmark windows, of which items, and the verdict."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep_text=False)
     return found.select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")

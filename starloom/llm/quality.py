@@ -75,14 +75,14 @@ def statistics(texts: arrays.Texts) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame, text: str = "text", into: str = "statistics") -> DataFrame:
-    """``docs`` with the statistics of each whole text; those of a null or empty one are all 0."""
+    """``docs`` with the statistics of each whole text in place of it; those of a null or empty one are all 0."""
 
     def make(column: pa.Array) -> list[pa.Array]:
         rows = [statistics(texts) for texts in arrays.slices(column)]
         flat = np.concatenate(rows).ravel() if rows else np.zeros(0)
         return [pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, N_STATISTICS), pa.int32()), pa.array(flat))]
 
-    return arrays.with_columns(docs, text, StructType([StructField(into, ArrayType(DoubleType(), False), False)]), make)
+    return arrays.with_columns(docs, text, StructType([StructField(into, ArrayType(DoubleType(), False), False)]), make, keep_text=False)
 
 
 @dataclass
@@ -173,7 +173,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents of a kind every document gets the label that is left, or 1 without any.
     """
     folder = run_dir(docs.sparkSession, "quality")
-    with_statistics(docs.select("doc_id", "text")).drop("text").write.parquet(folder)
+    with_statistics(docs.select("doc_id", "text")).write.parquet(folder)
     stored = docs.sparkSession.read.parquet(folder)
     scored = score(stored, fit_documents(stored, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

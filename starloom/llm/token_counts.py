@@ -25,7 +25,7 @@ DIFFERENCES = "source string, lang string, tokenizer string, documents long, tok
 
 
 def count_tokens(docs: DataFrame, rank_path: str, text: str = "text", into: str = "tokens") -> DataFrame:
-    """``docs`` with the number of tokens of each whole text; 0 for a null or empty one."""
+    """``docs`` without the text, but with its number of tokens; 0 for a null or empty one."""
     ranks = docs.sparkSession.sparkContext.broadcast(bpe.read_ranks(rank_path))
 
     def make(column: pa.Array) -> list[pa.Array]:
@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, rank_path: str, text: str = "text", into: str
         counts = [np.diff(encoder.encode(texts)[1]) for texts in arrays.slices(column, bpe.BATCH_BYTES)]
         return [pa.array(np.concatenate(counts) if counts else [], pa.int64())]
 
-    return arrays.with_columns(docs, text, StructType([StructField(into, LongType(), False)]), make)
+    return arrays.with_columns(docs, text, StructType([StructField(into, LongType(), False)]), make, keep_text=False)
 
 
 class TokenTotals:
@@ -89,10 +89,10 @@ def corpus_token_totals(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     name, multilingual = (f.removesuffix(".tiktoken") for f in (bpe.RANK_FILE, MULTILINGUAL_RANK_FILE))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "lang", "text")
     store = run_dir(spark, "token-counts")
-    first = count_tokens(docs, os.path.join(folder, bpe.RANK_FILE)).drop("text").withColumn("tokenizer", F.lit(name))
+    first = count_tokens(docs, os.path.join(folder, bpe.RANK_FILE)).withColumn("tokenizer", F.lit(name))
     first.write.parquet(f"{store}/first")
     other = docs.where("lang <> 'en'")
-    count_tokens(other, os.path.join(folder, MULTILINGUAL_RANK_FILE)).drop("text").withColumn("tokenizer", F.lit(multilingual)).write.parquet(f"{store}/second")
+    count_tokens(other, os.path.join(folder, MULTILINGUAL_RANK_FILE)).withColumn("tokenizer", F.lit(multilingual)).write.parquet(f"{store}/second")
     first, second = spark.read.parquet(f"{store}/first"), spark.read.parquet(f"{store}/second")
     totals = TokenTotals(spark, f"{store}/totals")
     totals.commit("load", after=first)
