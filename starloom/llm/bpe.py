@@ -321,12 +321,13 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", into: str
     return encoded.mapInArrow(make, StructType([*kept, StructField(into, BinaryType(), False)]))
 
 
-def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
-    """Per document: token count, a digest of the ids, and one of the bytes they decode to."""
-    decoded = decode(encode(docs, rank_path, keep_text=False), rank_path)
+def round_trip(docs: DataFrame, rank_path: str, keep_ids: bool = False) -> DataFrame:
+    """Per document: token count, a digest of the ids, one of the bytes they decode to, and the ids if wanted."""
+    decoded = decode(encode(docs.select("doc_id", "text"), rank_path, keep_text=False), rank_path)
     joined = F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+                          *(["token_ids"] if keep_ids else []))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

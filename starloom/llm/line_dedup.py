@@ -180,6 +180,13 @@ def delete_repeated_runs(docs: DataFrame, text: str = "text", order: str = "doc_
         delete, StructType([*fields, StructField("n_deleted_lines", LongType(), False)]))
 
 
+def shortened(docs: DataFrame) -> DataFrame:
+    """``docs`` with the same columns and rows, without repeated line runs; n_chars follows the text."""
+    kept = delete_repeated_runs(docs)
+    changed = F.when(F.col("n_deleted_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", changed).select(*docs.columns)
+
+
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the line runs of 50 words or more that an earlier document has."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
