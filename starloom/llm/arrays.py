@@ -177,8 +177,19 @@ def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[
 
     A column of ``docs`` that has the name of an added one is replaced.  ``make`` takes the text
     column without nulls and returns one array for each field of ``added``.  Without ``keep_text``
-    the texts don't come back from the Python workers.
+    the texts don't come back from the Python workers.  ``text`` may be a field of a struct column,
+    as in ``row.text``, which then stays whole.
     """
+    if "." in text:
+        whole, field = text.split(".")
+        place = docs.columns.index(whole)
+
+        def extend_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                made = make(text_column(batch.column(place).field(field)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *added.fieldNames()])
+
+        return docs.mapInArrow(extend_rows, StructType([*docs.schema.fields, *added.fields]))
     names = {f.name.lower() for f in added}
     kept = [c for c in docs.columns if c.lower() not in names and c.lower() != text.lower()]
     stays = keep_text and text.lower() not in names

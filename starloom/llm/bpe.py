@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
 The distinct words of a large slice of the corpus are merged together: an inverted index from
-token pair to word positions holds every pair that has a rank, the pairs are merged in rank
-order wherever they occur, and each merge updates only the pairs beside it.  A word's ids are
+token pair to word positions holds every pair that has a rank, a band of ranks together; band by
+band, each word merges its pairs in rank order, and a merge updates only the pairs beside it.  A word's ids are
 then copied to all its occurrences.  Words met before keep their ids while a worker lives.
 """
 
@@ -24,9 +24,11 @@ from . import arrays
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of text whose words are merged together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+#: Ranks in a band of the inverted index.
+BAND_RANKS = 128
 #: Distinct words a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 _NO_RANK = np.iinfo(np.int32).max
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -131,9 +133,6 @@ class Ranks:
                 for cut in range(1, len(t)) if t[:cut] in ids and t[cut:] in ids]
         pairs = np.array(sorted(made), np.int64).reshape(-1, 2)
         self.pairs, self.merged = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
-        self.sizes = np.array([len(t) for t in self.tokens], np.int64)
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.body = np.frombuffer(b"".join(self.tokens), np.uint8)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank, and so id, of each merged pair."""
@@ -172,48 +171,40 @@ def merge_words(ranks: Ranks, data: np.ndarray, starts: np.ndarray, ends: np.nda
     queue: list[int] = []
 
     def put(places: np.ndarray) -> None:
-        """File positions under the rank of the pair that begins there."""
+        """File positions under the band of ranks of the pair that begins there."""
         places = places[best[places] < _NO_RANK]
-        if len(places) > 1:
-            places = places[np.argsort(best[places], kind="stable")]
-        have = best[places]
-        cuts = np.flatnonzero(have[1:] != have[:-1]) + 1
-        bounds = [0, *cuts.tolist(), len(places)]
-        for rank, lo, hi in zip(have[bounds[:-1]].tolist() if len(places) else [], bounds[:-1], bounds[1:], strict=False):
-            if rank in index:
-                index[rank].append(places[lo:hi])
-            else:
-                index[rank] = [places[lo:hi]]
-                heapq.heappush(queue, rank)
+        band = best[places] // BAND_RANKS
+        order = np.argsort(band, kind="stable")
+        places, band = places[order], band[order]
+        cuts = np.flatnonzero(np.append(True, band[1:] != band[:-1])[: len(band)])
+        for at, lo, hi in zip(band[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(places)], strict=False):
+            if at not in index:
+                heapq.heappush(queue, at)
+            index.setdefault(at, []).append(places[lo:hi])
 
     put(place)
     while queue:
-        rank = heapq.heappop(queue)
-        filed = index.pop(rank)
-        at = filed[0] if len(filed) == 1 else np.unique(np.concatenate(filed))
-        at = at[best[at] == rank]
-        if len(at) > 1:  # the first pair of each word now; the others after what that changes
-            at.sort()
-            first = np.append(True, word[at[1:]] != word[at[:-1]])
-            if not first.all():
-                index[rank] = [at[~first]]
-                heapq.heappush(queue, rank)
-                at = at[first]
-        if not len(at):
-            continue
+        band = heapq.heappop(queue)
+        at = np.unique(np.concatenate(index.pop(band)))
+        at = at[best[at] // BAND_RANKS == band]
+        # No pair has a rank below the band, so each word merges its lowest one here, the first of
+        # equals; its others wait for what that changes.
+        at = at[np.lexsort((best[at], word[at]))]
+        first = np.append(True, word[at[1:]] != word[at[:-1]])[: len(at)]
+        if not first.all():
+            put(at[~first])
+            at = at[first]
         gone = after[at]
         then, ahead = after[gone], before[at]
-        ids[at] = rank
+        ids[at] = best[at]
         alive[gone] = False
         best[gone] = _NO_RANK
         after[at] = then
         before[then] = at
-        best[at] = np.where(then < total, ranks.rank(np.full(len(at), rank), ids[then]), _NO_RANK)
+        best[at] = np.where(then < total, ranks.rank(ids[at], ids[then]), _NO_RANK)
         ahead = ahead[ahead < total]
         best[ahead] = ranks.rank(ids[ahead], ids[after[ahead]])
-        touched = np.concatenate([at, ahead])
-        if (best[touched] < _NO_RANK).any():
-            put(touched)
+        put(np.concatenate([at, ahead]))
     alive = alive[:total]
     return ids[:total][alive], np.concatenate([[0], np.cumsum(alive)])[edge]
 
@@ -303,15 +294,16 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", into: str
     kept = [f for f in encoded.schema.fields if f.name.lower() != into.lower()]
 
     def make(batches):
-        table = encoder_of(ranks.value).ranks
+        sizes = np.array([len(t) for t in ranks.value], np.int64)
+        starts, tokens = np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(ranks.value), np.uint8)
         for batch in batches:
             column = batch.column(batch.schema.names.index(ids))
             out = []
             for lo in range(0, len(column), 256):
                 part = column.slice(lo, 256)
                 flat = part.flatten().to_numpy(zero_copy_only=False)
-                size = table.sizes[flat] if len(flat) else np.zeros(0, np.int64)
-                body = gather(table.body, table.starts[flat], size).tobytes() if len(flat) else b""
+                size = sizes[flat] if len(flat) else np.zeros(0, np.int64)
+                body = gather(tokens, starts[flat], size).tobytes() if len(flat) else b""
                 count = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 edge = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count)])]
                 out += [body[a:b] for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True)]

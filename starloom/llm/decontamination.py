@@ -147,8 +147,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that aren't contaminated, unchanged."""
-    plain = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[f"`{text}`"].alias("text"))
-    return find_contamination(plain, benchmark, keep_text=False).where(~F.col("contaminated")).select("row.*")
+    plain = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    return find_contamination(plain, benchmark, f"row.{text}").where(~F.col("contaminated")).select("row.*")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -103,6 +103,9 @@ class Discriminant:
             density.append(np.log(prior) - np.log(np.diag(factor)).sum() - 0.5 * (z * z).sum(axis=0))
         return density[1] - density[0]
 
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.log_odds(x), -700, 700)))
+
 
 _SUMS = "label int, place int, value double"
 
@@ -148,9 +151,8 @@ def score(rows: DataFrame, model: Discriminant, statistics: str = "statistics",
     def make(batches):
         for batch in batches:
             x = batch.column(batch.schema.names.index(statistics)).flatten().to_numpy().reshape(-1, N_STATISTICS)
-            odds = np.clip(model.log_odds(x), -700, 700)
             columns = [batch.column(batch.schema.names.index(f.name)) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(1 / (1 + np.exp(-odds)))], [*[f.name for f in kept], into])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(model.probability(x))], [*[f.name for f in kept], into])
 
     return rows.mapInArrow(make, StructType([*kept, StructField(into, DoubleType(), False)]))
 
@@ -184,8 +186,14 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label")).distinct()
     training = docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id")
     model = fit(with_statistics(training))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), "text")
-    return score(with_statistics(rows), model).where(F.col("score") >= GOOD_FROM).select("row.*")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+
+    def make(column: pa.Array) -> list[pa.Array]:
+        scores = [model.probability(statistics(texts)) for texts in arrays.slices(column)]
+        return [pa.array(np.concatenate(scores) if scores else np.zeros(0))]
+
+    scored = arrays.with_columns(rows, "row.text", StructType([StructField("score", DoubleType(), False)]), make)
+    return scored.where(F.col("score") >= GOOD_FROM).select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
