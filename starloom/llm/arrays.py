@@ -12,10 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Most rows in a batch that Spark hands to Python: texts are long.
+BATCH_ROWS = 2000
 _BYTE_BASE, _ITEM_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -171,6 +173,13 @@ class Lookup:
         return found
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's limit of rows in an Arrow batch to ``BATCH_ROWS``, if it is higher or unset."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[pa.Array], list],
                  keep_text: bool = True) -> DataFrame:
     """``docs`` and the columns ``make`` gives for each batch of texts, in one pass without a shuffle.
@@ -180,6 +189,7 @@ def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[
     the texts don't come back from the Python workers.  ``text`` may be a field of a struct column,
     as in ``row.text``, which then stays whole.
     """
+    bound_batches(docs.sparkSession)
     if "." in text:
         whole, field = text.split(".")
         place = docs.columns.index(whole)

@@ -24,7 +24,7 @@ from . import arrays
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of text whose words are merged together.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: Ranks in a band of the inverted index.
 BAND_RANKS = 128
 #: Distinct words a worker remembers.

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
+from . import arrays
 
 #: Rows in a chunk. A task holds one chunk in Python at a time.
 CHUNK_ROWS = 4096
@@ -28,6 +29,7 @@ MESSAGE = "part int, chunk long, keys binary, notes binary"
 def store_chunks(docs: DataFrame, rows: int = CHUNK_ROWS) -> DataFrame:
     """``docs`` as stored rows ``(chunk, row)``, with all columns of ``docs`` in ``row``."""
     spark = docs.sparkSession
+    arrays.bound_batches(spark)
     name = f"chunks_{uuid.uuid4().hex}"
     buckets = max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The id has the partition in its upper bits and counts rows in the lower ones.
