@@ -183,9 +183,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't rejected, unchanged."""
-    known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label")).distinct()
-    training = docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id")
-    model = fit(with_statistics(training))
+    # Statistics are small, so the labels are joined to them and no text is shuffled.
+    model = fit_documents(with_statistics(docs.select("doc_id", "text").where(~held_out())), labels)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
 
     def make(column: pa.Array) -> list[pa.Array]:
