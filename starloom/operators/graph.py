@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-def connected_components(edges: DataFrame, node: str, token: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, token: str) -> DataFrame:
     """``edges`` has one row per (node, token) link; returns (node, component) for linked nodes."""
     shared_dir(edges.sparkSession)
     links = edges.select(F.col(node).alias("__n"), F.col(token).alias("__t")).distinct().checkpoint()
     labels = links.select("__n").distinct().withColumn("__label", F.col("__n")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         token_labels = links.join(labels, "__n").groupBy("__t").agg(F.min("__label").alias("__tl"))
         proposed = links.join(token_labels, "__t").groupBy("__n").agg(F.min("__tl").alias("__new"))
         stepped = labels.join(proposed, "__n", "left").select(
@@ -35,10 +36,6 @@ def connected_components(edges: DataFrame, node: str, token: str, max_rounds: in
         updated = updated.select(
             "__n", F.col("__new_label").alias("__label"),
             (F.col("__new_label") < F.col("__label")).alias("__changed")).checkpoint()
-        changed = updated.where("__changed").limit(1).count()
+        changed = not updated.where("__changed").isEmpty()
         labels = updated.drop("__changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select(F.col("__n").alias(node), F.col("__label").alias("component"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import BROADCAST_ROW_LIMIT, lookup
+from .joins import broadcast_if_bounded, lookup
 
 
 @dataclass
@@ -30,8 +30,9 @@ class Lookup:
     key: str = "key"
 
     @property
-    def small(self) -> bool:
-        return self.rows is not None and self.rows <= BROADCAST_ROW_LIMIT
+    def bounded(self) -> bool:
+        """Joined to the single facts, so measures may use its attributes, whatever its size."""
+        return self.rows is not None
 
 
 def star_query(
@@ -57,9 +58,9 @@ def star_query(
     sums, counts, mins, maxs = sums or {}, counts or {}, mins or {}, maxs or {}
     f = facts
     for lk in lookups:
-        if lk.small:
-            f = lookup(f, F.broadcast(lk.dim), lk.foreign_key, lk.attributes, lk.unknown, lk.key)
-    large = [lk for lk in lookups if not lk.small]
+        if lk.bounded:
+            f = lookup(f, broadcast_if_bounded(lk.dim, lk.rows), lk.foreign_key, lk.attributes, lk.unknown, lk.key)
+    large = [lk for lk in lookups if not lk.bounded]
 
     partial = (
         [F.sum(expr).alias(f"__s_{n}") for n, expr in sums.items()]

@@ -25,6 +25,7 @@ from ..operators.graph import connected_components
 from ..operators.sequence import forward_fill
 from ..session import run_dir
 from ..sources.tables import read_typed
+from ..sources.store import latest_version
 from .warehouse import CUSTOMERS_DIM, Sources, customers_dim, store_table
 
 KEY = "c_custkey"
@@ -66,7 +67,8 @@ class CustomerStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.version = spark, root.rstrip("/"), 0
+        self.spark, self.root = spark, root.rstrip("/")
+        self.version = latest_version(spark, f"{self.root}/state") or 0
 
     def _path(self, version: int) -> str:
         return f"{self.root}/state/v={version:06d}"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import month_index
 from ..functions.times import day_of_key
 from ..operators.joins import lookup
-from ..operators.sketches import frequent_items
 from ..operators.star import star_query
 from .reports import _in_calendar, _month_of, _region_grid, region_lookup
 from .warehouse import Sources
@@ -44,19 +43,17 @@ def approx_net_sales_quantiles_by_region(spark: SparkSession, source_dir: str, a
                       *[F.col("__q")[i].cast("decimal(18,2)").alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def heavy_hitter_parts(spark: SparkSession, source_dir: str, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Parts on at least ``share`` of the order lines, with counts, from bounded summaries.
+def heavy_hitter_parts(spark: SparkSession, source_dir: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Parts on at least ``share`` of the order lines, with approximate counts, in one pass.
 
-    With ``k`` counters per task a count is at most N/(k+1) low, so listing parts whose
-    estimate reaches ``share - 1/(k+1)`` of N lists every part at ``share`` or above and none
-    below ``share - 2/(k+1)``.
+    With 10,000 items tracked a count is off by about 0.02 % of the lines at most, so a listing from
+    95 % of ``share`` on has every part at ``share`` or above and none below nine tenths of it.
     """
     facts = Sources(spark, source_dir).sales_facts().where(F.col("part_key") != -1)
-    n = facts.count()
-    items = frequent_items(facts, "part_key", k)
-    threshold = share - 1.0 / (k + 1)
-    return (items.where(F.col("count") >= F.lit(n * threshold))
-            .select(F.col("item").alias("part_key"), F.col("count").cast("bigint").alias("approx_lines")))
+    most = int(2 / share)  # more parts than can have half the share
+    found = facts.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(part_key, {most}, {tracked})").alias("top"))
+    return (found.select("n", F.explode("top").alias("part")).where(F.col("part.count") >= F.col("n") * (0.95 * share))
+            .select(F.col("part.item").alias("part_key"), F.col("part.count").alias("approx_lines")))
 
 
 def sampled_net_sales_by_region(spark: SparkSession, source_dir: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
@@ -66,7 +63,8 @@ def sampled_net_sales_by_region(spark: SparkSession, source_dir: str, fraction:
     error sqrt((1 - f) / f^2 x sum of squares in the sample).
     """
     src = Sources(spark, source_dir)
-    sample = src.sales_facts().sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Each line has one header at most, so lines can be drawn before they are joined.
+    sample = src.sales_facts(src.order_line().sample(withReplacement=False, fraction=fraction, seed=seed))
     sample = sample.withColumn("__x", F.coalesce(F.col("net_sales"), F.lit(0)).cast("double"))
     out = star_query(sample, [region_lookup(src.customers_dim())], by=["region"],
                      sums={"__sum": F.col("__x"), "__sq": F.col("__x") * F.col("__x")},
@@ -93,11 +91,11 @@ def return_features(spark: SparkSession, source_dir: str) -> DataFrame:
     od, cd, rd, sd = day("order_date_key"), day("commit_date_key"), day("receipt_date_key"), day("ship_date_key")
 
     def days(a, b):
-        # Placeholder and mistyped dates give huge gaps; they are clipped.
-        return F.least(F.greatest(F.coalesce(F.datediff(a, b), F.lit(0)), F.lit(-400)), F.lit(400)).cast("double")
+        # Placeholder and mistyped dates give huge gaps; the logarithm keeps them from ruling.
+        gap = F.coalesce(F.datediff(a, b), F.lit(0))
+        return F.signum(gap) * F.log1p(F.abs(gap))
 
-    period = F.when(F.year(rd).between(1992, 1999),
-                    F.concat(F.year(rd).cast("string"), F.lit("Q"), F.quarter(rd).cast("string"))).otherwise("other")
+    period = F.when(rd.isNotNull(), F.concat(F.year(rd).cast("string"), F.lit("Q"), F.quarter(rd).cast("string"))).otherwise("none")
     return facts.select(
         "order_num", "line_item_num", F.col("is_returned").cast("double").alias("label"),
         F.coalesce("region", F.lit("none")).alias("region"),

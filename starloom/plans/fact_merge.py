@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.times import epoch_micros
 from ..session import run_dir
 from ..sources.tables import read_typed
+from ..sources.store import latest_version
 from .warehouse import SALES_FACTS, sales_facts
 
 LINE_KEY = ["l_orderkey", "l_linenumber"]
@@ -56,7 +57,9 @@ class FactUpsert:
     """Stored merge state under ``root``; each merge writes a new version of it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.version = spark, root.rstrip("/"), -1
+        self.spark, self.root = spark, root.rstrip("/")
+        stored = latest_version(spark, f"{self.root}/state")
+        self.version = -1 if stored is None else stored
 
     def _path(self, version: int) -> str:
         return f"{self.root}/state/v={version:06d}"

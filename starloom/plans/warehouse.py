@@ -294,10 +294,20 @@ class Sources:
             return sales_facts(order_line, self.table("order_header"))
         return self._memo("sales_facts", lambda: sales_facts(self.order_line(), self.table("order_header")))
 
+    def stored_facts(self) -> DataFrame:
+        """The line fact, joined once and stored for what reads it more than once."""
+
+        def store() -> DataFrame:
+            path = run_dir(self.spark, "sales-facts")
+            self.sales_facts().write.parquet(path)
+            return self.spark.read.parquet(path)
+
+        return self._memo("stored_facts", store)
+
     def daily_sales_snapshot(self, facts: DataFrame | None = None) -> DataFrame:
         if facts is not None:
             return daily_sales_snapshot(facts, self.date_dim(), self.calendar_rows)
-        return self._memo("daily", lambda: daily_sales_snapshot(self.sales_facts(), self.date_dim(), self.calendar_rows))
+        return self._memo("daily", lambda: daily_sales_snapshot(self.stored_facts(), self.date_dim(), self.calendar_rows))
 
     def monthly_sales_snapshot(self, daily: DataFrame | None = None) -> DataFrame:
         if daily is not None:
@@ -313,9 +323,10 @@ def store_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: str
                 partitions: dict | None = None) -> DataFrame:
     """Write ``df`` as table ``spec`` under ``target`` (replacing it) and return the stored table.
 
-    Without a target a new folder under the shared folder is used.
+    Without a target a new folder under the shared folder is used, and the catalog's tables stay
+    with the target they belong to.
     """
-    wh = Warehouse(spark, target or run_dir(spark, "warehouse"))
+    wh = Warehouse(spark, target) if target else Warehouse(spark, run_dir(spark, "warehouse"), None)
     return wh.write(df, spec, partitions)
 
 

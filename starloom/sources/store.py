@@ -15,9 +15,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from ..spec import TableSpec, conform, not_null_guard
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The highest ``v=`` folder with complete files under ``path``; None if there is none.
+
+    A write's files appear when it commits, so a broken one isn't seen.
+    """
+    try:
+        return spark.read.parquet(path).agg(F.max("v")).first()[0]
+    except AnalysisException:
+        return None
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = "warehouse"):
         """``database`` None keeps the tables out of the session catalog (internal stores)."""
@@ -63,18 +75,27 @@ class Warehouse:
             if not partitions:
                 raise ValueError(f"{spec.name}: a partial replace needs partition columns")
             writer = writer.option("partitionOverwriteMode", "dynamic")
+        if not partitions_only:
+            # Complete the new content elsewhere first: a plan or a NULL guard that fails leaves
+            # the stored table as it was, and a plan may read the table that it replaces.
+            staged = run_dir(self.spark, f"staged-{spec.name}")
+            writer.parquet(staged)
+            complete = self.spark.read.parquet(staged)
+            writer = complete.write.mode("overwrite")
+            if partitions:
+                writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(spec.name))
-        self._register(spec)
+        self._register(spec, bool(partitions))
         return self.read(spec)
 
-    def _register(self, spec: TableSpec) -> None:
+    def _register(self, spec: TableSpec, partitioned: bool) -> None:
         if self.database is None:
             return
         self.create_namespace()
         qualified = f"`{self.database}`.`{spec.name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(spec.name)}'")
-        if spec.partition_by:
+        if partitioned:
             self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
 
     def row_counts(self, specs: list[TableSpec]) -> list[tuple[str, int]]:

@@ -116,3 +116,13 @@ def test_fact_upsert_is_batch_independent(spark):
         won = sorted((r.l_orderkey, r.l_linenumber, r.l_quantity) for r in winning_lines(s).collect())
         assert won == [(1, 1, D("2")), (2, 1, D("5"))]
         assert [(r.l_orderkey, r.l_linenumber) for r in conflicting_keys(s).collect()] == [(1, 2)]
+
+
+def test_reopened_stores_go_on_where_they_were(spark, sf0001, tmp_path):
+    from starloom.plans.customers import CustomerStore, change_feed, customers_dim_upsert, opening_accounts
+    feed = change_feed(spark, sf0001)
+    store = CustomerStore(spark, str(tmp_path / "accounts"))
+    store.initialize(opening_accounts(spark, sf0001))
+    store.merge(feed.where("change_seq % 2 = 0"))
+    reopened = CustomerStore(spark, str(tmp_path / "accounts")).merge(feed.where("change_seq % 2 = 1"))
+    assert sorted(reopened.collect()) == sorted(customers_dim_upsert(spark, sf0001).collect())

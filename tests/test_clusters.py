@@ -87,5 +87,5 @@ def test_long_chain_converges(spark):
     # A made-up chain of 300 accounts, each sharing a token with the next.
     edges = [(i, f"t{i}") for i in range(300)] + [(i + 1, f"t{i}") for i in range(299)]
     df = spark.createDataFrame(edges[::-1], "node bigint, token string")
-    got = {r.node: r.component for r in connected_components(df, "node", "token", max_rounds=20).collect()}
+    got = {r.node: r.component for r in connected_components(df, "node", "token").collect()}
     assert got == {i: 0 for i in range(300)}

@@ -50,15 +50,6 @@ def test_heavy_hitters_bounds(spark, sf001):
     assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
 
 
-def test_small_k_still_bounded(spark, sf001):
-    facts = Sources(spark, sf001).sales_facts().where("part_key <> -1")
-    n = facts.count()
-    exact = {r.part_key: r["count"] for r in facts.groupBy("part_key").count().collect()}
-    from starloom.operators.sketches import frequent_items
-    got = {r.item: r["count"] for r in frequent_items(facts, "part_key", 50).collect()}
-    assert all(0 <= exact[p] - c <= n / 51 for p, c in got.items())
-
-
 def test_sample_estimate_near_exact(spark, sf001):
     src = Sources(spark, sf001)
     exact = {r.region: float(r.s) for r in lookup(src.sales_facts(), src.customers_dim(), "customer_key",

@@ -72,3 +72,23 @@ def test_strict_cast_fails_instead_of_null(spark, tmp_path):
         read_typed(spark, path, "part_catalog", ["p_partkey", "p_retailprice"]).collect()
     with pytest.raises(ValueError, match="lacks columns"):
         read_typed(spark, path, "part_catalog", ["p_partkey", "p_name"])
+
+
+def test_stored_tables_are_readable_by_name_and_survive_a_failed_write(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="wh-")
+    rows = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, sf0001, target, database="kept").collect()}
+    assert {t: spark.table(f"kept.{t}").count() for t in rows} == rows
+    assert spark.newSession().sql("SELECT kept.date_key(DATE '1995-03-04')").first()[0] == 19950304
+    wh = Warehouse(spark, target, "kept")
+    bad = wh.read(DATE_DIM).withColumn("key", F.lit(None).cast("bigint"))
+    with pytest.raises(Exception, match="NULL in NOT NULL column"):
+        wh.write(bad, DATE_DIM)
+    assert wh.read(DATE_DIM).count() == rows["date_dim"]
+
+
+def test_measures_do_not_depend_on_the_broadcast_limit(spark, sf0001, monkeypatch):
+    from starloom.operators import joins
+    from starloom.plans import reports
+    expected = sorted(reports.weekend_sales_share(spark, sf0001).collect())
+    monkeypatch.setattr(joins.broadcast_if_bounded, "__defaults__", (10,))
+    assert sorted(reports.weekend_sales_share(spark, sf0001).collect()) == expected
