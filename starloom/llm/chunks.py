@@ -10,7 +10,7 @@ are joined to the chunks without shuffling the texts again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +100,3 @@ def rows_of(table: pa.Table, column: str) -> pa.Array:
     if isinstance(row, pa.ChunkedArray):
         row = pa.concat_arrays(row.chunks)
     return row.field(column)
-
-
-def batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    yield from table.to_batches()
