@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A side is broadcast only when its row count is known to stay at or below this bound.
 BROADCAST_ROW_LIMIT = 1_000_000
+# A key is hot when it holds more than one in so many rows, so there are fewer hot keys than that.
+HOT_ONE_IN = 100
+# Tasks that the rows of a hot key are dealt over.
+SALTS = 64
 
 
 def broadcast_if_bounded(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -50,3 +54,27 @@ def lookup(
             value = F.when(F.col(marker).isNull(), F.lit(default)).otherwise(value)
         cols.append(value.alias(out))
     return joined.select(*cols)
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` (NULL among them) that each hold over 1% of the rows: fewer than 100."""
+    counts = rows.groupBy(key).count().where(F.col("count") * HOT_ONE_IN > rows.count())
+    return [r[0] for r in counts.select(key).collect()]
+
+
+def join_unique(rows: DataFrame, keyed: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:
+    """Join ``rows`` to ``keyed``, which has one row per ``key``, without a task that has all of a hot key.
+
+    The rows of a hot key are dealt over ``SALTS`` parts, each with its own copy of the one row they
+    look up.  Adaptive execution splits such a key only if both sides come straight from a shuffle,
+    which an aggregated side doesn't.
+    """
+
+    def parts(side: DataFrame) -> Column:
+        named = side[key].isin([k for k in hot if k is not None])
+        is_hot = named | side[key].isNull() if None in hot else named
+        return F.when(is_hot, F.lit(SALTS)).otherwise(F.lit(1)).cast("long")
+
+    dealt = rows.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), parts(rows)))
+    copies = keyed.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), parts(keyed) - 1)))
+    return dealt.join(copies, [key, "__salt"], how).drop("__salt")

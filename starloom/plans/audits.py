@@ -63,14 +63,15 @@ def audit_foreign_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line-fact row and foreign-key column whose value has no dimension row.
 
     Date keys are checked against the broadcast calendar (its size is fixed by its bounds);
-    customer and part keys by anti-joins that Spark shuffles, splitting a hot key's partition.
+    customer and part keys by anti-joins whose sides come straight from a shuffle, so that adaptive
+    execution splits a hot key's partition.  The fact is joined once and stored for the six checks.
     """
     src = Sources(spark, source_dir)
-    facts = src.sales_facts()
+    facts = src.stored_facts()
     out = []
     for column, ref in SALES_FACTS.foreign_keys:
         dim = {"customers_dim": src.customers_dim, "parts_dim": src.parts_dim, "date_dim": src.date_dim}[ref]()
-        keys = dim.select(F.col("key").alias("__k")).distinct()
+        keys = dim.select(F.col("key").alias("__k"))
         if ref == "date_dim":
             keys = broadcast_if_bounded(keys, src.calendar_rows)
         bad = facts.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__k"), "left_anti")

@@ -22,6 +22,7 @@ from ..operators.changes import (
     version_history,
 )
 from ..operators.graph import connected_components
+from ..operators.joins import hot_keys, join_unique
 from ..operators.sequence import forward_fill
 from ..session import run_dir
 from ..sources.tables import read_typed
@@ -193,7 +194,8 @@ def account_links(accounts: DataFrame) -> DataFrame:
 def duplicate_clusters(accounts: DataFrame) -> DataFrame:
     components = connected_components(account_links(accounts), KEY, "token")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
+    sized = join_unique(components, sizes, "component", hot_keys(components, "component"))
+    return sized.where(F.col("cluster_size") >= 2).select(
         KEY, F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
