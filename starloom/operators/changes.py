@@ -89,7 +89,8 @@ def version_history(
     Each opening-extract record opens version 1 at ``opened_at``.  In sequence order, an I or
     U closes the open version at its time and opens a new one with its image; a D closes the
     open version and opens none.  A version's end is therefore the time of the next change of
-    its key, whatever that change is.
+    its key, whatever that change is.  ``opened_by`` is the sequence number of the change that
+    opened the version, NULL for one of the opening extract.
     """
     lo = changes.agg(F.min(seq)).first()[0]
     first_seq = (lo if lo is not None else 0) - 1
@@ -100,4 +101,4 @@ def version_history(
     versions = ordered.where(F.col(op) != "D")
     return versions.select(
         key, "version", F.col(at).alias("valid_from"), F.col(f"next_{at}").alias("valid_to"),
-        F.col(f"next_{at}").isNull().alias("is_current"), *attributes)
+        F.col(f"next_{at}").isNull().alias("is_current"), *attributes, F.when(F.col(op) != "M", F.col(seq)).alias("opened_by"))

@@ -17,7 +17,7 @@ from ..operators.audit import audit_foreign_keys as foreign_key_counts
 from ..operators.audit import audit_primary_key, not_null_counts, orphan_profile
 from ..operators.joins import broadcast_if_bounded
 from ..sources.tables import SOURCE_SCHEMAS, WAREHOUSE_COLUMNS, read_typed
-from .warehouse import ALL_SPECS, DEFAULT_END, DEFAULT_START, SALES_FACTS, Sources
+from .warehouse import ALL_SPECS, DEFAULT_END, DEFAULT_START, MEASURES, SALES_FACTS, Sources
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -25,8 +25,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _all_tables(src: Sources) -> dict[str, DataFrame]:
-    facts = src.sales_facts()
-    daily = src.daily_sales_snapshot(facts)
+    facts = src.stored_facts()
+    daily = src.daily_sales_snapshot()
     return {
         "customers_dim": src.customers_dim(), "parts_dim": src.parts_dim(), "date_dim": src.date_dim(),
         "month_dim": src.month_dim(), "sales_facts": facts, "daily_sales_snapshot": daily,
@@ -176,3 +176,18 @@ def load_typed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
         out.append(counts.join(F.broadcast(types), "column_name").select(
             "table_name", "column_name", "declared_type", "null_count"))
     return _union(out)
+
+
+def audit_snapshot_months(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per receipt month, whether the stored monthly snapshot equals one rebuilt from the current fact.
+
+    Rows are compared one by one, since differences within a month may cancel out in its total.
+    Months that aren't current are those that a partial refresh has missed.
+    """
+    keys = ["reciept_month_key", "customer_key", "part_key"]
+    both = stored.select(*keys, F.struct(*MEASURES).alias("old")).join(rebuilt.select(*keys, F.struct(*MEASURES).alias("new")), keys, "full")
+    differing = F.count_if(~F.col("old").eqNullSafe(F.col("new")))
+    gap = F.coalesce(F.sum("new.net_sales"), F.lit(0)) - F.coalesce(F.sum("old.net_sales"), F.lit(0))
+    return both.groupBy(F.col("reciept_month_key").alias("receipt_month_key")).agg(
+        F.count("old").alias("stored_rows"), F.count("new").alias("rebuilt_rows"), differing.alias("differing_rows"),
+        gap.cast("decimal(38,2)").alias("net_sales_gap"), (differing == 0).alias("is_current"))

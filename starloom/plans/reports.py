@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import date_key, month_index, quarter_key
+from ..functions import date_key, month_index, month_key, net_sales, quarter_key
 from ..operators.dimensions import day_count
+from ..operators.facts import join_header_lines, require_grain, status_flag
 from ..operators.joins import broadcast_if_bounded, lookup
 from ..operators.ranking import global_rank, top_k
 from ..operators.snapshots import rollup_period, total
 from ..operators.star import Lookup, star_query
+from ..sources.tables import WAREHOUSE_COLUMNS, read_typed
 from .warehouse import (
     DEFAULT_END,
     DEFAULT_START,
@@ -494,3 +496,25 @@ def sales_by_market_segment(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.when(F.col("customer_key") != -1, 1)).cast("bigint").alias("customers"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("net_sales"), F.lit(0)).cast("decimal(38,2)").alias("net_sales"))
+
+
+def sales_restatement_by_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each receipt month's net sales was known after how many months.
+
+    A line is known once both it and its order have arrived.  Lines received outside the calendar
+    are left out, as in the snapshots.  The running sums go over one row per month and delay.
+    """
+    lines = read_typed(spark, source_dir, "order_line", [*WAREHOUSE_COLUMNS["order_line"], "ingested_at"])
+    headers = read_typed(spark, source_dir, "order_header", ["o_orderkey", "ingested_at"]).withColumnRenamed("ingested_at", "order_arrived")
+    received = require_grain(lines, ["l_linenumber"]).where(F.col("l_receiptdate").between(DEFAULT_START, DEFAULT_END))
+    joined = join_header_lines(received, headers, "l_orderkey", "o_orderkey").withColumns({
+        "known": F.greatest("ingested_at", "order_arrived"), "is_returned": status_flag("l_returnflag", "R"),
+        "receipt_month_key": month_key(date_key("l_receiptdate"))})
+    after = (F.year("known") - F.year("l_receiptdate")) * 12 + F.month("known") - F.month("l_receiptdate")
+    sums = joined.where("known is not null").groupBy("receipt_month_key", after.alias("months_after")).agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum(net_sales("l_extendedprice", "l_discount", "l_tax", "is_returned")), F.lit(0)).cast("decimal(38,2)").alias("net_sales"))
+    month = Window.partitionBy("receipt_month_key")
+    known = F.sum("net_sales").over(month.orderBy("months_after")).cast("decimal(38,2)")
+    whole = F.sum("net_sales").over(month).cast("double")
+    return sums.select("receipt_month_key", "months_after", "lines", "net_sales", known.alias("known_net_sales"),
+                       F.when(whole != 0, known.cast("double") / whole).alias("known_share"))

@@ -45,6 +45,10 @@ SOURCE_SCHEMAS: dict[str, dict[str, str]] = {
         "c_name": "string", "c_address": "string", "c_nationkey": "int", "c_phone": "string",
         "c_mktsegment": "string", "c_acctbal": "decimal(12,2)", "ingested_at": "timestamp_ntz",
     },
+    "account_arrivals": {
+        "arrival_seq": "bigint", "c_custkey": "bigint", "c_name": "string", "c_address": "string",
+        "c_nationkey": "int", "c_phone": "string", "ingested_at": "timestamp_ntz",
+    },
 }
 
 # The columns the warehouse tables read from each of the six extracts they are built from.

@@ -1,6 +1,6 @@
 """The library's queries with reference SQL, by name, for the comparison tests."""
 
-from starloom.plans import audits, customers, fact_merge, jobs, reports, warehouse
+from starloom.plans import audits, customer_versions, customers, fact_merge, jobs, reports, warehouse
 
 WITH_SQL = {
     "customers_dim": warehouse.customers_dim_table,
@@ -57,6 +57,11 @@ WITH_SQL = {
     "customers_history_scd2": customers.customers_history_scd2,
     "customers_dim_current": customers.customers_dim_current,
     "sales_by_customer_nation_as_of": customers.sales_by_customer_nation_as_of,
+    "customers_dim_versions": customer_versions.customers_dim_versions,
+    "sales_facts_with_customer_version": customer_versions.sales_facts_with_customer_version,
+    "customer_balance_snapshot": customer_versions.customer_balance_snapshot,
+    "late_arriving_customers": customer_versions.late_arriving_customers,
+    "sales_restatement_by_arrival": reports.sales_restatement_by_arrival,
     "sales_facts_upsert": fact_merge.sales_facts_upsert,
     "build_warehouse": jobs.build_warehouse,
     "refresh_dimensions": jobs.refresh_dimensions,

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SOURCE_TABLES = ["geo_region", "geo_nation", "customer_master", "part_catalog", "order_header",
-                 "order_line", "customer_updates"]
+                 "order_line", "customer_updates", "account_arrivals"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import register_sql_functions
-from starloom.plans import jobs
+from starloom.plans import audits, jobs
 from starloom.plans.warehouse import DATE_DIM, DAILY_SALES_SNAPSHOT, SALES_FACTS, Sources
 from starloom.sources.store import Warehouse
 from starloom.sources.tables import read_typed
@@ -92,3 +92,11 @@ def test_measures_do_not_depend_on_the_broadcast_limit(spark, sf0001, monkeypatc
     expected = sorted(reports.weekend_sales_share(spark, sf0001).collect())
     monkeypatch.setattr(joins.broadcast_if_bounded, "__defaults__", (10,))
     assert sorted(reports.weekend_sales_share(spark, sf0001).collect()) == expected
+
+
+def test_snapshot_audit_sees_differences_that_cancel_out(spark):
+    columns = "reciept_month_key long, customer_key long, part_key long, num_parts int, num_parts_returned int, gross_sales int, sales_returned int, net_sales int"
+    stored = [(199801, 1, 1, 1, 0, 5, 0, 5), (199801, 2, 1, 1, 0, 7, 0, 7), (199802, 1, 1, 1, 0, 5, 0, 5)]
+    rebuilt = [(199801, 1, 1, 1, 0, 7, 0, 7), (199801, 2, 1, 1, 0, 5, 0, 5), (199802, 1, 1, 1, 0, 5, 0, 5), (-1, 1, 1, 1, 0, 3, 0, 3)]
+    found = audits.audit_snapshot_months(*[spark.createDataFrame(r, columns) for r in (stored, rebuilt)]).collect()
+    assert sorted(map(tuple, found)) == [(-1, 0, 1, 1, 3, False), (199801, 2, 2, 2, 0, False), (199802, 1, 1, 0, 0, True)]
