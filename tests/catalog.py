@@ -1,6 +1,6 @@
 """The library's queries with reference SQL, by name, for the comparison tests."""
 
-from starloom.plans import audits, customer_versions, customers, fact_merge, jobs, reports, warehouse
+from starloom.plans import audits, customer_versions, customers, fact_merge, fulfilment, jobs, reports, warehouse
 
 WITH_SQL = {
     "customers_dim": warehouse.customers_dim_table,
@@ -63,6 +63,7 @@ WITH_SQL = {
     "late_arriving_customers": customer_versions.late_arriving_customers,
     "sales_restatement_by_arrival": reports.sales_restatement_by_arrival,
     "sales_facts_upsert": fact_merge.sales_facts_upsert,
+    "order_fulfilment_snapshot": fulfilment.order_fulfilment_snapshot,
     "build_warehouse": jobs.build_warehouse,
     "refresh_dimensions": jobs.refresh_dimensions,
     "refresh_facts": jobs.refresh_facts,
