@@ -27,6 +27,7 @@ from ..operators.sequence import forward_fill
 from ..session import run_dir
 from ..sources.tables import read_typed
 from ..sources.store import latest_version
+from ..spec import ColumnSpec, TableSpec
 from .warehouse import CUSTOMERS_DIM, Sources, customers_dim, store_table
 
 KEY = "c_custkey"
@@ -107,10 +108,19 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_history(opening_accounts(spark, source_dir), changes, KEY, ATTRIBUTES, ntz(HISTORY_START))
 
 
-def customers_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type 2 history: one row per version of each account, with its validity interval."""
+def customers_history_scd2(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Type 2 history: one row per version of each account, with its validity interval, stored.
+
+    Changes with an invalid op are stored beside it, as ``customers_history_quarantine``.
+    """
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        columns = tuple(ColumnSpec(f.name, f.dataType.simpleString()) for f in df.schema)
+        return store_table(spark, df, TableSpec(name, columns), target)
+
+    store(quarantine_changes(change_feed(spark, source_dir)), "customers_history_quarantine")
     hist = customer_history(spark, source_dir)
-    return hist.select(KEY, F.col("version").cast("int"), "valid_from", "valid_to", "is_current", *ATTRIBUTES)
+    return store(hist.select(KEY, F.col("version").cast("int"), "valid_from", "valid_to", "is_current", *ATTRIBUTES), "customers_history")
 
 
 def customers_dim_current(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

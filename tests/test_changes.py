@@ -14,7 +14,9 @@ from starloom.operators.changes import (
     valid_changes,
     version_history,
 )
+from starloom.plans.customers import customer_change_quarantine, customers_history_scd2
 from starloom.plans.fact_merge import conflicting_keys, merge_lines, winning_lines
+from starloom.sources.store import Warehouse
 
 ATTRS = ["c_name", "c_nationkey"]
 FEED = "change_seq bigint, c_custkey bigint, op string, changed_at timestamp_ntz, c_name string, c_nationkey int"
@@ -126,3 +128,10 @@ def test_reopened_stores_go_on_where_they_were(spark, sf0001, tmp_path):
     store.merge(feed.where("change_seq % 2 = 0"))
     reopened = CustomerStore(spark, str(tmp_path / "accounts")).merge(feed.where("change_seq % 2 = 1"))
     assert sorted(reopened.collect()) == sorted(customers_dim_upsert(spark, sf0001).collect())
+
+
+def test_history_and_its_quarantine_are_stored(spark, sf001, tmp_path):
+    history = customers_history_scd2(spark, sf001, str(tmp_path))
+    wh = Warehouse(spark, str(tmp_path))
+    assert wh.read("customers_history").count() == history.count() > 0
+    assert wh.read("customers_history_quarantine").count() == customer_change_quarantine(spark, sf001).count() > 0
