@@ -1,11 +1,11 @@
 """Deleting runs of lines that an earlier place of the corpus already has.
 
-Winnowing over line hashes: a window is the shortest run of lines, from a given line on, with a
-minimum number of words, and its fingerprint is the smallest line hash in it.  Two places that
-share a run of that many words share the window at its start, and so the fingerprint: those met
-once can't begin a repeat.  Around the fingerprints met again the windows are joined by their
-content with the place that has them first, which extends every match to its full length, and
-the later runs are deleted.
+Winnowing over line hashes: a window is the shortest run of lines, from a given line on or up to
+a given line, with a minimum number of words, and its fingerprint is the smallest line hash in it.
+Two places that share a run of that many words share all windows in it, and so their fingerprints:
+those met once can't be in a repeat.  Around the fingerprints met again the windows are joined by
+their content with the place that has them first, and the later ones are deleted.  The windows
+from each line on and the one up to the last line cover the whole of a shared run.
 """
 
 from __future__ import annotations
@@ -65,11 +65,14 @@ def least_in(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def windows_of(lines: Lines, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, end and fingerprint of the window at each line that has enough words after it."""
-    first = np.arange(len(lines.number))
+    """First line, end and fingerprint of the windows from each line on and up to each line, if it has enough words."""
+    here, count = np.arange(len(lines.number)), np.diff(lines.offsets)
     ends = np.searchsorted(lines.last_word, lines.first_word + words) + 1
-    full = ends <= np.repeat(lines.offsets[1:], np.diff(lines.offsets))
-    first, ends = first[full], ends[full]
+    starts = np.searchsorted(lines.first_word, lines.last_word - words, "right") - 1
+    onward = ends <= np.repeat(lines.offsets[1:], count)
+    # Many windows are the shortest both ways; they count once, or they would repeat themselves.
+    back = (starts >= np.repeat(lines.offsets[:-1], count)) & (ends[starts] != here + 1)
+    first, ends = np.concatenate([here[onward], starts[back]]), np.concatenate([ends[onward], here[back] + 1])
     return first, ends, least_in(lines.hashes, first, ends)
 
 
