@@ -256,8 +256,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     members = stored(groups.join(sets, "set_key").join(chosen.select("set_key", "size"), "set_key"), "members")
     weight = stored(members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("size") / TILE_SHINGLES)).alias("tiles")), "weight")
-    wanted = members.join(weight, "component").select("row_key", "component", "copies", "tiles")
-    shingled = with_shingles(source.join(wanted, "row_key"))
+    wanted = members.join(weight, "component").select("set_key", "row_key", "component", "copies", "tiles")
+    # Rows that repeat key and text share a row_key; one of them gives the set.
+    shingled = with_shingles(source.join(wanted, "row_key").dropDuplicates(["set_key"]).drop("set_key"))
     links = stored(compare(tiled(shingled, "component", "set_key", F.col("tiles"), ["set_key", "shingles", "copies"]), similarity, exact=True), "links")
 
     labels = connected_components(links, "set_key", "root")
