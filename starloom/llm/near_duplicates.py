@@ -287,12 +287,19 @@ def with_shingles(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but for near duplicates of a document with a smaller doc_id, unchanged.
+    """One row of each class of near duplicates in ``docs``, unchanged, and all rows without words.
 
-    Rows that repeat a doc_id stand or fall together.
+    The row with the smallest doc_id stays; null comes last, and ties fall to one of the rows.
     """
-    later = near_duplicates(docs).where("doc_id <> class_id or (doc_id is null and class_id is not null)").select("doc_id").distinct()
-    return docs.join(later, docs["doc_id"].eqNullSafe(later["doc_id"]), "left_anti")
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "one-of-each")
+    # A doc_id can be null or repeated, so each row gets an id of its own; stored, it is the same in every read.
+    (docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+     .write.option("compression", "zstd").parquet(folder))
+    rows = spark.read.parquet(folder)
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), F.col("id"))
+    classes = near_duplicates(rows.select(place.alias("place"), F.col("row.text").alias("text")), key="place")
+    later = classes.where("place.id <> class_id.id").select("place.id")
+    return rows.join(later, "id", "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
