@@ -127,12 +127,30 @@ class Ranks:
     merged: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        ids = {t: k for k, t in enumerate(self.tokens)}
-        self.byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int32)
-        made = [(ids[t[:cut]] << 32 | ids[t[cut:]], k) for k, t in enumerate(self.tokens)
-                for cut in range(1, len(t)) if t[:cut] in ids and t[cut:] in ids]
-        pairs = np.array(sorted(made), np.int64).reshape(-1, 2)
-        self.pairs, self.merged = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
+        sizes = np.array([len(t) for t in self.tokens], np.int64)
+        ends = np.cumsum(sizes)
+        data, starts = np.frombuffer(b"".join(self.tokens), np.uint8), ends - sizes
+        hashes = arrays.segment_hashes(data, starts, ends)
+        order = np.argsort(hashes)
+        in_order = hashes[order]
+
+        def ids(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+            """The token that is ``data[lo:hi]``, or -1."""
+            wanted = arrays.segment_hashes(data, lo, hi)
+            at = np.minimum(np.searchsorted(in_order, wanted), len(order) - 1)
+            return np.where(in_order[at] == wanted, order[at], -1)
+
+        self.byte_ids = np.zeros(256, np.int32)
+        single = np.flatnonzero(sizes == 1)
+        self.byte_ids[data[starts[single]]] = single
+        # Every place to cut a token in two; a cut between two tokens is a merge.
+        token = np.repeat(np.arange(len(sizes)), sizes - 1)
+        cut = np.delete(np.arange(len(data)), starts)
+        left, right = ids(starts[token], cut), ids(cut, ends[token])
+        merge = np.flatnonzero((left >= 0) & (right >= 0))
+        pairs = left[merge] << 32 | right[merge]
+        order = np.argsort(pairs)
+        self.pairs, self.merged = pairs[order], token[merge][order].astype(np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank, and so id, of each merged pair."""
@@ -270,22 +288,48 @@ def encoder_of(tokens: list[bytes]) -> Encoder:
     return _encoders[key]
 
 
-def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
+def token_ids(tokens: list[bytes], column: pa.Array) -> pa.Array:
+    """The ids of each text of a column."""
+    encoder, parts = encoder_of(tokens), []
+    for texts in arrays.slices(column, BATCH_BYTES):
+        made, edge = encoder.encode(texts)
+        parts.append(pa.ListArray.from_arrays(pa.array(edge, pa.int32()), pa.array(made, pa.int32())))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def spelled(tokens: list[bytes], column: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    sizes = np.array([len(t) for t in tokens], np.int64)
+    starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
+    out = []
+    for lo in range(0, len(column), 64):
+        part = column.slice(lo, 64)
+        flat = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        body = gather(letters, starts[flat], sizes[flat]).tobytes()
+        count = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        edge = np.concatenate([[0], np.cumsum(sizes[flat])])[np.concatenate([[0], np.cumsum(count)])]
+        out.append(pa.array([body[a:b] for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True)], pa.binary()))
+    return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+
+
+def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True,
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of the whole text.
 
     Special tokens are ordinary text.  A null or empty text has no ids.  Repeated rows and texts
-    get equal ids.  An input column named like ``ids`` is replaced.
+    get equal ids.  An input column named like ``ids`` is replaced.  With ``decoded``, a column of
+    that name holds the bytes that the ids stand for, from the same pass.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    added = [StructField(ids, ArrayType(IntegerType(), False), False)]
+    if decoded:
+        added.append(StructField(decoded, BinaryType(), False))
 
     def make(column: pa.Array) -> list[pa.Array]:
-        encoder, parts = encoder_of(ranks.value), []
-        for texts in arrays.slices(column, BATCH_BYTES):
-            made, edge = encoder.encode(texts)
-            parts.append(pa.ListArray.from_arrays(pa.array(edge, pa.int32()), pa.array(made, pa.int32())))
-        return [pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))]
+        made = token_ids(ranks.value, column)
+        return [made, spelled(ranks.value, made)] if decoded else [made]
 
-    return arrays.with_columns(docs, text, StructType([StructField(ids, ArrayType(IntegerType(), False), False)]), make, keep_text)
+    return arrays.with_columns(docs, text, StructType(added), make, keep_text)
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -294,28 +338,17 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", into: str
     kept = [f for f in encoded.schema.fields if f.name.lower() != into.lower()]
 
     def make(batches):
-        sizes = np.array([len(t) for t in ranks.value], np.int64)
-        starts, tokens = np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(ranks.value), np.uint8)
         for batch in batches:
-            column = batch.column(batch.schema.names.index(ids))
-            out = []
-            for lo in range(0, len(column), 256):
-                part = column.slice(lo, 256)
-                flat = part.flatten().to_numpy(zero_copy_only=False)
-                size = sizes[flat] if len(flat) else np.zeros(0, np.int64)
-                body = gather(tokens, starts[flat], size).tobytes() if len(flat) else b""
-                count = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                edge = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count)])]
-                out += [body[a:b] for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True)]
             columns = [batch.column(batch.schema.names.index(f.name)) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(out, pa.binary())], [*[f.name for f in kept], into])
+            made = spelled(ranks.value, batch.column(batch.schema.names.index(ids)))
+            yield pa.RecordBatch.from_arrays([*columns, made], [*[f.name for f in kept], into])
 
     return encoded.mapInArrow(make, StructType([*kept, StructField(into, BinaryType(), False)]))
 
 
 def round_trip(docs: DataFrame, rank_path: str, keep_ids: bool = False) -> DataFrame:
     """Per document: token count, a digest of the ids, one of the bytes they decode to, and the ids if wanted."""
-    decoded = decode(encode(docs.select("doc_id", "text"), rank_path, keep_text=False), rank_path)
+    decoded = encode(docs.select("doc_id", "text"), rank_path, keep_text=False, decoded="decoded")
     joined = F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -31,6 +31,8 @@ RECALL = 0.999
 SHARED_BRANCHES = 1.5
 #: Most sets compared with each other in one task, and most n-grams they may have.
 TILE_SETS, TILE_SHINGLES = 1000, 2_000_000
+#: N-grams of a comparison that are in memory as a matrix at a time.
+PART_SHINGLES = 1 << 18
 #: Parts of a sketch; each has the least n-gram hash of its part of the hash range.
 SKETCH_PARTS = 64
 _HASH_BITS = np.uint64(48)
@@ -152,23 +154,42 @@ def _alike(sketch: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections, from products of blocks of the membership matrix."""
-    size = np.array([len(s) for s in sets])
-    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(count[token] > 1)
-    place = np.cumsum(count > 1) - 1
-    row, column = np.repeat(np.arange(len(sets)), size)[shared], place[token[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    out, width = np.zeros((len(sets), len(sets)), np.float32), 4096
-    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, [lo, lo + width])
-        block = np.zeros((len(sets), min(width, int(column[b - 1]) - lo + 1)), np.float32)
-        block[row[a:b], column[a:b] - lo] = 1
-        out += block @ block.T
+    """Sizes of all intersections, from products of blocks of the membership matrix.
+
+    The sets are sorted hashes, so they are taken a part of the hash range at a time.
+    """
+    parts = 1 + sum(map(len, sets)) // PART_SHINGLES
+    edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64(2**48 // parts)).astype(np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
+    out, width = np.zeros((len(sets), len(sets)), np.float32), 2048
+    for part in range(parts):
+        own = [s[lo:hi] for s, lo, hi in zip(sets, cuts[:, part], cuts[:, part + 1], strict=True)]
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in own])
+        token = np.concatenate(own)
+        order = np.argsort(token, kind="stable")
+        row, token = row[order], token[order]
+        new = np.append(True, token[1:] != token[:-1])[: len(token)]
+        column = np.cumsum(new) - 1
+        several = np.bincount(column, minlength=1) > 1
+        row, column = row[several[column]], (np.cumsum(several) - 1)[column][several[column]]
+        for lo in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            a, b = np.searchsorted(column, [lo, lo + width])
+            block = np.zeros((len(sets), min(width, int(column[b - 1]) - lo + 1)), np.float32)
+            block[row[a:b], column[a:b] - lo] = 1
+            out += block @ block.T
     return out
 
 
+def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which pairs of sets reach the similarity."""
+    size, common = np.array([len(s) for s in sets]), _overlaps(sets)
+    linked = np.zeros(common.shape, bool)
+    for i, shared in enumerate(common):
+        shared = shared.astype(np.float64)
+        linked[i] = shared >= similarity * (size[i] + size - shared) - 1e-6
+    return linked
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """The first member of each member's connected part."""
     root = np.full(len(linked), -1)
@@ -190,7 +211,8 @@ def compare(groups: DataFrame, similarity: float, exact: bool) -> DataFrame:
     def make(batches):
         for batch in batches:
             keys, roots, counts = [], [], []
-            for low, high, members in zip(*[batch.column(batch.schema.names.index(c)).to_pylist() for c in ("low", "high", "members")], strict=True):
+            for k in range(batch.num_rows):  # one group's sets in memory at a time
+                low, high, members = [batch.column(batch.schema.names.index(c))[k].as_py() for c in ("low", "high", "members")]
                 # Repeated rows give a set more than once.
                 members = list({m["set_key"]: m for m in members}.values())
                 if len(members) < 2:
@@ -198,9 +220,7 @@ def compare(groups: DataFrame, similarity: float, exact: bool) -> DataFrame:
                 key = np.array([m["set_key"] for m in members], np.int64)
                 tile = np.array([m["tile"] for m in members])
                 if exact:
-                    sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
-                    size, common = np.array([len(s) for s in sets]), _overlaps(sets)
-                    linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-6
+                    linked = _similar([np.frombuffer(m["shingles"], np.uint64) for m in members], similarity)
                 else:
                     linked = _alike(np.stack([np.frombuffer(m["sketch"], np.uint16) for m in members]), similarity)
                     linked |= linked.T
