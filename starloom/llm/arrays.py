@@ -6,8 +6,10 @@ at a time, so no Python string is made per document or word.  Hashes are 64-bit.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
 SLICE_BYTES = 1 << 18
 #: Most rows in a batch that Spark hands to Python: texts are long.
 BATCH_ROWS = 2000
@@ -173,6 +176,18 @@ class Lookup:
         return found
 
 
+def freed(result: Result = None) -> Result:
+    """``result``, after memory that is no longer used went back to the system.
+
+    A Python worker lives on after its task, idle or for another one, and would keep what it once used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+    return result
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Lower the session's limit of rows in an Arrow batch to ``BATCH_ROWS``, if it is higher or unset."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -198,6 +213,8 @@ def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[
             for batch in batches:
                 made = make(text_column(batch.column(place).field(field)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *added.fieldNames()])
+            batch = made = None
+            freed()
 
         return docs.mapInArrow(extend_rows, StructType([*docs.schema.fields, *added.fields]))
     names = {f.name.lower() for f in added}
@@ -210,6 +227,8 @@ def with_columns(docs: DataFrame, text: str, added: StructType, make: Callable[[
         for batch in batches:
             made = make(text_column(batch.column(len(kept))))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(fields)], *made], [f.name for f in [*fields, *added]])
+        batch = made = None
+        freed()
 
     return source.mapInArrow(extend, StructType([*fields, *added.fields])).select(
         *[f"`{c}`" for c in docs.columns if c.lower() not in names and (stays or c.lower() != text.lower())], *added.fieldNames())

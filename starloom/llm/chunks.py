@@ -91,7 +91,7 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def ask(sent: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Give each part of the hash range all messages sent to it; returns its replies."""
-    return sent.groupBy("part").applyInArrow(answer, MESSAGE)
+    return sent.groupBy("part").applyInArrow(lambda messages: arrays.freed(answer(messages)), MESSAGE)
 
 
 def rows_of(table: pa.Table, column: str) -> pa.Array:

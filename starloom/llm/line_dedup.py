@@ -151,8 +151,8 @@ def delete_repeated_runs(docs: DataFrame, text: str = "text", order: str = "doc_
         owner[by[begins]] = True
         return chunks.replies(table, values, edges, chosen, owner)
 
-    again = chunks.ask(stored.groupBy("chunk").applyInArrow(fingerprints, chunks.MESSAGE), met_again)
-    runs = chunks.ask(stored.groupBy("chunk").cogroup(again.groupBy("chunk")).applyInArrow(matches, chunks.MESSAGE), first_places)
+    again = chunks.ask(stored.groupBy("chunk").applyInArrow(lambda own: arrays.freed(fingerprints(own)), chunks.MESSAGE), met_again)
+    runs = chunks.ask(stored.groupBy("chunk").cogroup(again.groupBy("chunk")).applyInArrow(lambda own, got: arrays.freed(matches(own, got)), chunks.MESSAGE), first_places)
 
     fields = [f for f in docs.schema.fields if f.name.lower() != "n_deleted_lines"]
     fields = [StructField(f.name, StringType(), True) if f.name == text else f for f in fields]
@@ -180,7 +180,7 @@ def delete_repeated_runs(docs: DataFrame, text: str = "text", order: str = "doc_
         return pa.table(columns | {"n_deleted_lines": pa.array(count)})
 
     return stored.groupBy("chunk").cogroup(runs.groupBy("chunk")).applyInArrow(
-        delete, StructType([*fields, StructField("n_deleted_lines", LongType(), False)]))
+        lambda own, got: arrays.freed(delete(own, got)), StructType([*fields, StructField("n_deleted_lines", LongType(), False)]))
 
 
 def shortened(docs: DataFrame) -> DataFrame:

@@ -234,6 +234,8 @@ def compare(groups: DataFrame, similarity: float, exact: bool) -> DataFrame:
                 counts.append((linked * weight[None, :]).sum(axis=1)[any_link])
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (keys, roots, counts)], ["set_key", "root", "links"])
+            members = linked = None
+            arrays.freed()
 
     return groups.mapInArrow(make, _LINK)
 

@@ -128,9 +128,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = REPEAT_WOR
         chosen[order] = np.repeat((size > 1) | np.logical_or.reduceat(twice[order], begins), size)
         return chunks.replies(table, values, edges, chosen)
 
-    sent = stored.groupBy("chunk").applyInArrow(anchors, chunks.MESSAGE)
+    sent = stored.groupBy("chunk").applyInArrow(lambda own: arrays.freed(anchors(own)), chunks.MESSAGE)
     hit = chunks.ask(sent, met_twice)
-    around = stored.groupBy("chunk").cogroup(hit.groupBy("chunk")).applyInArrow(extensions, chunks.MESSAGE)
+    around = stored.groupBy("chunk").cogroup(hit.groupBy("chunk")).applyInArrow(lambda own, got: arrays.freed(extensions(own, got)), chunks.MESSAGE)
     found = chunks.ask(around, repeated)
 
     added = [StructField("kept_text", StringType(), False), StructField("n_words", LongType(), False),
@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = REPEAT_WOR
         made = [pa.array(kept, pa.string()), pa.array(whole(n_words), pa.int64()), pa.array(whole(n_removed), pa.int64())]
         return pa.Table.from_arrays([*(row.columns if row else []), *made], [*[f.name for f in fields], *[f.name for f in added]])
 
-    return stored.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(cut, StructType([*fields, *added]))
+    return stored.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(lambda own, got: arrays.freed(cut(own, got)), StructType([*fields, *added]))
 
 
 def joined_words(texts: arrays.Texts, found: arrays.Words, keep: np.ndarray) -> list[str]:
