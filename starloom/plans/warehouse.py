@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import date_key, month_key, net_sales
+from ..functions.times import ntz
 from ..operators.dimensions import (
     add_unknown_member,
     day_count,
@@ -28,7 +29,7 @@ from ..operators.facts import default_unknown_key, require_grain, status_flag, j
 from ..operators.snapshots import flagged_total, periodic_snapshot, rollup_period, total
 from ..session import run_dir
 from ..sources.store import Warehouse
-from ..sources.tables import WAREHOUSE_COLUMNS, read_typed
+from ..sources.tables import SOURCE_SCHEMAS, WAREHOUSE_COLUMNS, read_typed
 from ..spec import ColumnSpec as C
 from ..spec import TableSpec, conform
 
@@ -248,12 +249,21 @@ class Sources:
     root: str
     start: dt.date = DEFAULT_START
     end: dt.date = DEFAULT_END
+    #: Leave out rows that arrived at this time or later, from the extracts that tell their arrival.
+    arrived_before: dt.datetime | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         cols = WAREHOUSE_COLUMNS.get(name) if columns is None else columns
         key = ("table", name, tuple(cols) if cols is not None else None)
-        return self._memo(key, lambda: read_typed(self.spark, self.root, name, cols))
+        return self._memo(key, lambda: self._read(name, cols))
+
+    def _read(self, name: str, columns: list[str] | None) -> DataFrame:
+        if self.arrived_before is None or "ingested_at" not in SOURCE_SCHEMAS[name]:
+            return read_typed(self.spark, self.root, name, columns)
+        wanted = columns or list(SOURCE_SCHEMAS[name])
+        rows = read_typed(self.spark, self.root, name, list(dict.fromkeys([*wanted, "ingested_at"])))
+        return rows.where(F.col("ingested_at") < ntz(self.arrived_before.isoformat(" "))).select(*wanted)
 
     @property
     def calendar_rows(self) -> int:
@@ -323,11 +333,9 @@ def store_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: str
                 partitions: dict | None = None) -> DataFrame:
     """Write ``df`` as table ``spec`` under ``target`` (replacing it) and return the stored table.
 
-    Without a target a new folder under the shared folder is used, and the catalog's tables stay
-    with the target they belong to.
+    Without a target it is the warehouse in the shared folder, whose content it replaces.
     """
-    wh = Warehouse(spark, target) if target else Warehouse(spark, run_dir(spark, "warehouse"), None)
-    return wh.write(df, spec, partitions)
+    return Warehouse(spark, target).write(df, spec, partitions)
 
 
 def receipt_month_partitions() -> dict:

@@ -1,21 +1,27 @@
 """The warehouse target: a namespace of stored Parquet tables.
 
-A target is a folder; each table is a sub-folder.  The namespace is a database of the
-session catalog located at that folder, and every table is registered there as an external
-table, so SQL users can query ``db.table`` and call the published SQL functions.
+A target is a folder; each table is a sub-folder, and each full write of a table is a new version
+folder in it.  A version counts once its write has committed, so readers have the earlier content
+until the new one is whole, and a write that is broken off at any point changes nothing.  The namespace is
+a database of the session catalog located at the target.  Each table is a view there on its current
+version, replaced in one step, so SQL users can query ``db.table`` and call the published SQL functions.
 
-Writes replace a table in full, or, for a table stored split by a partition column, replace
-only the partitions that receive rows (dynamic partition overwrite).  A plan must never read
-the table it overwrites; the jobs here always build from other tables.
+For a table stored split by a partition column, a write may also replace only the partitions
+that receive rows, within the current version (dynamic partition overwrite).
+
+Earlier versions stay on disk, for readers that are still at work on them; ``versions`` lists
+them for whoever cleans up.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir
+from ..session import shared_dir
 from ..spec import TableSpec, conform, not_null_guard
 
 
@@ -30,15 +36,31 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
         return None
 
 
+def default_target(spark: SparkSession) -> str:
+    """The warehouse folder used where none is named: one for all jobs that share the work folder."""
+    return f"{shared_dir(spark)}/warehouse"
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str | None = "warehouse"):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = "warehouse"):
         """``database`` None keeps the tables out of the session catalog (internal stores)."""
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = (root or default_target(spark)).rstrip("/")
         self.database = database
 
+    def versions(self, name: str) -> list[str]:
+        """The folders of all complete versions of a table, the current one last."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(f"{self.root}/{name}/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of a table's current version."""
+        found = self.versions(name)
+        if not found:
+            raise FileNotFoundError(f"table {name} is not stored under {self.root}")
+        return found[-1]
 
     def create_namespace(self) -> None:
         """Create the target namespace if absent."""
@@ -47,11 +69,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        return bool(self.versions(name))
 
     def write(
         self, df: DataFrame, spec: TableSpec, partitions: dict | None = None, partitions_only: bool = False
@@ -64,39 +82,29 @@ class Warehouse:
         only the partitions present in ``df`` are replaced and the others stay as stored.
         """
         out = not_null_guard(conform(df, spec), spec)
-        writer = out.write.mode("overwrite")
         if partitions:
             out = out.withColumns(partitions)
             # Group rows by partition value so each value is written as few files; adaptive
             # execution splits a value that holds a large share of the rows across tasks.
             out = out.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *spec.primary_key)
-            writer = out.write.mode("overwrite").partitionBy(*partitions)
-        if partitions_only:
-            if not partitions:
-                raise ValueError(f"{spec.name}: a partial replace needs partition columns")
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if not partitions_only:
-            # Complete the new content elsewhere first: a plan or a NULL guard that fails leaves
-            # the stored table as it was, and a plan may read the table that it replaces.
-            staged = run_dir(self.spark, f"staged-{spec.name}")
-            writer.parquet(staged)
-            complete = self.spark.read.parquet(staged)
-            writer = complete.write.mode("overwrite")
-            if partitions:
-                writer = writer.partitionBy(*partitions)
-        writer.parquet(self.path(spec.name))
-        self._register(spec, bool(partitions))
+        elif partitions_only:
+            raise ValueError(f"{spec.name}: a partial replace needs partition columns")
+        writer = out.write.partitionBy(*partitions) if partitions else out.write
+        stored = self.versions(spec.name)
+        if partitions_only and stored:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(stored[-1])
+        else:
+            number = int(stored[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if stored else 0
+            writer.parquet(f"{self.root}/{spec.name}/{number:06d}-{uuid.uuid4().hex[:8]}")
+        self._register(spec.name)
         return self.read(spec)
 
-    def _register(self, spec: TableSpec, partitioned: bool) -> None:
+    def _register(self, name: str) -> None:
+        """Point the table's name at its current version."""
         if self.database is None:
             return
         self.create_namespace()
-        qualified = f"`{self.database}`.`{spec.name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(spec.name)}'")
-        if partitioned:
-            self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{self.path(name)}`")
 
     def row_counts(self, specs: list[TableSpec]) -> list[tuple[str, int]]:
         """Rows of each stored table, counted in one job."""
@@ -116,7 +124,5 @@ class Warehouse:
     def read(self, spec_or_name) -> DataFrame:
         """Read a stored table; a spec gives it its declared column order and types."""
         if isinstance(spec_or_name, TableSpec):
-            if not self.exists(spec_or_name.name):
-                raise FileNotFoundError(f"table {spec_or_name.name} is not stored under {self.root}")
             return conform(self.spark.read.parquet(self.path(spec_or_name.name)), spec_or_name)
         return self.spark.read.parquet(self.path(spec_or_name))

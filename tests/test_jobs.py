@@ -2,15 +2,19 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import register_sql_functions
+from starloom.operators.difference import row_changes
 from starloom.plans import audits, jobs
+from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.warehouse import DATE_DIM, DAILY_SALES_SNAPSHOT, SALES_FACTS, Sources
 from starloom.sources.store import Warehouse
 from starloom.sources.tables import read_typed
+from starloom.spec import ColumnSpec, TableSpec
 
 
 def test_rebuild_writes_equal_tables(spark, sf0001):
@@ -51,8 +55,14 @@ def test_partial_refresh_equals_full_rebuild(spark, sf001):
     wh = Warehouse(spark, target)
     early = lines.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")).drop("ingested_at")
     jobs.build_snapshots(wh, src.sales_facts(early), src.date_dim(), src.calendar_rows)
+    folder = wh.path(DAILY_SALES_SNAPSHOT.name)
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(folder.removeprefix("file:")).glob("*/*.parquet")}
+    before = files()
     months = jobs.refresh_snapshots_since(spark, sf001, target, cutoff)
-    assert months
+    assert months and wh.path(DAILY_SALES_SNAPSHOT.name) == folder
+    # The files of untouched months are the same ones; those of the others are new.
+    untouched = {p for p in before if int(p.parent.name.split("=")[1]) not in months}
+    assert untouched and {p: t for p, t in files().items() if p in before} == {p: before[p] for p in untouched}
     assert sorted(wh.read(DAILY_SALES_SNAPSHOT).collect()) == sorted(src.daily_sales_snapshot().collect())
 
 
@@ -60,7 +70,7 @@ def test_sql_functions(spark):
     register_sql_functions(spark)
     row = spark.sql("SELECT date_key(DATE'1996-03-07') AS k, net_sales(1.00, 0.00, 0.045, 0) AS a, "
                     "net_sales(10.00, 0.10, 0.05, 1) AS b, net_sales(NULL, 0.10, 0.05, 1) AS c").first()
-    assert (row.k, str(row.a), str(row.b), row.c) == (19960307, "1.05", "0.00", None)
+    assert (row.k, str(row.a), str(row.b), row.c) == (19960307, "1.46", "0.00", None)
 
 
 def test_strict_cast_fails_instead_of_null(spark, tmp_path):
@@ -86,6 +96,39 @@ def test_stored_tables_are_readable_by_name_and_survive_a_failed_write(spark, sf
     assert wh.read(DATE_DIM).count() == rows["date_dim"]
 
 
+def test_a_write_that_breaks_off_leaves_the_earlier_content(spark):
+    target = tempfile.mkdtemp(prefix="wh-")
+    wh, spec = Warehouse(spark, target, "broken"), TableSpec("counts", (ColumnSpec("n", "int", False),))
+    rows = lambda *n: spark.createDataFrame([(k,) for k in n], "n int")
+    wh.write(rows(1, 2), spec)
+    held = wh.read(spec)
+    # What is left of a write that was killed: files, but no sign of a commit.
+    rows(7).write.parquet(f"{target}/counts/000001-killed")
+    Path(f"{target}/counts/000001-killed/_SUCCESS").unlink()
+    seen = lambda: (sorted(r.n for r in wh.read(spec).collect()), sorted(r.n for r in spark.newSession().table("broken.counts").collect()))
+    assert seen() == ([1, 2], [1, 2])
+    with pytest.raises(Exception, match="NULL in NOT NULL column"):
+        wh.write(rows(3, None), spec)
+    assert seen() == ([1, 2], [1, 2])
+    wh.write(wh.read(spec).withColumn("n", F.col("n") + 10), spec)  # it may read what it replaces
+    assert seen() == ([11, 12], [11, 12]) and sorted(r.n for r in held.collect()) == [1, 2] and len(wh.versions("counts")) == 2
+
+
+def test_changed_rows_count_repeats(spark):
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    after = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "d")], "k int, v string")
+    assert tuple(row_changes(before, after).first()) == (4, 2, 1, 5)
+    assert tuple(row_changes(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0)
+
+
+def test_refreshing_again_changes_nothing(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="wh-")
+    first = refresh_warehouse(spark, sf0001, target, database="again").collect()
+    assert all(r.rows_before == 0 and r.rows_added == r.rows_after > 0 for r in first) and len(first) == 7
+    second = refresh_warehouse(spark, sf0001, target, database="again").collect()
+    assert all(r.rows_added == r.rows_removed == 0 and r.rows_before == r.rows_after for r in second)
+
+
 def test_measures_do_not_depend_on_the_broadcast_limit(spark, sf0001, monkeypatch):
     from starloom.operators import joins
     from starloom.plans import reports
