@@ -68,3 +68,15 @@ def global_rank(
         running_name: F.col("__sum_before") + F.col("__local_sum"),
         **({total_name: F.col("__grand_total")} if total_name else {}),
     }).drop("__part", "__local_rank", "__local_sum", "__rows_before", "__sum_before", "__grand_total")
+
+
+def count_below(df: DataFrame, value: str, into: str, descending: bool = False) -> DataFrame:
+    """Add how many rows have a strictly smaller ``value``, or with ``descending`` a strictly larger one.
+
+    Only the distinct values are put in order, with the number of rows of each, and ranges of them go to
+    different tasks.  ``df`` is read twice, so it should be stored.  NULL values aren't supported.
+    """
+    counts = df.groupBy(F.col(value).alias("__value")).agg(F.count("*").alias("__rows"))
+    order = F.col("__value").desc() if descending else F.col("__value").asc()
+    below = global_rank(counts, [order], "__rows").select("__value", (F.col("running") - F.col("__rows")).cast("bigint").alias(into))
+    return df.join(below, df[value] == below["__value"]).drop("__value")

@@ -1,6 +1,6 @@
 """The library's queries with reference SQL, by name, for the comparison tests."""
 
-from starloom.plans import audits, customer_versions, customers, fact_merge, fulfilment, jobs, reports, warehouse
+from starloom.plans import audits, customer_versions, customers, fact_merge, fulfilment, jobs, orders, reports, warehouse
 
 WITH_SQL = {
     "customers_dim": warehouse.customers_dim_table,
@@ -64,6 +64,11 @@ WITH_SQL = {
     "sales_restatement_by_arrival": reports.sales_restatement_by_arrival,
     "sales_facts_upsert": fact_merge.sales_facts_upsert,
     "order_fulfilment_snapshot": fulfilment.order_fulfilment_snapshot,
+    "parts_bought_together": orders.parts_bought_together,
+    "customer_rfm_scores": orders.customer_rfm_scores,
+    "open_orders_by_day": orders.open_orders_by_day,
+    "customer_buying_sessions": orders.customer_buying_sessions,
+    "allocate_order_totals": orders.allocate_order_totals,
     "build_warehouse": jobs.build_warehouse,
     "refresh_dimensions": jobs.refresh_dimensions,
     "refresh_facts": jobs.refresh_facts,

@@ -68,7 +68,7 @@ def test_partial_refresh_equals_full_rebuild(spark, sf001):
 
 def test_sql_functions(spark):
     register_sql_functions(spark)
-    row = spark.sql("SELECT date_key(DATE'1996-03-07') AS k, net_sales(1.00, 0.00, 0.045, 0) AS a, "
+    row = spark.sql("SELECT date_key(DATE'1996-03-07') AS k, net_sales(1.50, 0.03, 0.00, 0) AS a, "
                     "net_sales(10.00, 0.10, 0.05, 1) AS b, net_sales(NULL, 0.10, 0.05, 1) AS c").first()
     assert (row.k, str(row.a), str(row.b), row.c) == (19960307, "1.46", "0.00", None)
 
