@@ -47,8 +47,8 @@ def periodic_snapshot(
 
     The plan avoids shuffling facts towards a few thousand calendar keys: facts are
     semi-joined to the (broadcast, size-bounded) calendar keys, aggregated on the full grain
-    with map-side partial aggregation, and the empty periods come from an anti-join of the
-    calendar with the distinct periods of the aggregate.
+    with map-side partial aggregation.  The empty periods come from an anti-join of the calendar with
+    the distinct periods of the facts, which read only the period key.
     """
     keys = calendar.select(F.col(calendar_key).alias("__period"))
     small_keys = broadcast_if_bounded(keys, calendar_rows)
@@ -56,7 +56,7 @@ def periodic_snapshot(
         small_keys, F.col(date_key) == F.col("__period"), "left_semi"
     )
     grouped = kept.groupBy(date_key, *dims).agg(*[expr.alias(name) for name, expr in measures.items()])
-    seen = grouped.select(F.col(date_key).alias("__period")).distinct()
+    seen = kept.select(F.col(date_key).alias("__period")).distinct()
     empty = keys.join(broadcast_if_bounded(seen, calendar_rows), "__period", "left_anti")
     zeros = empty.select(
         F.col("__period").alias(date_key),
@@ -81,9 +81,14 @@ def rollup_period(
     snapshot: DataFrame, period: Column, period_name: str, dims: list[str], measures: list[str]
 ) -> DataFrame:
     """Sum a snapshot to a coarser period given by ``period`` (an expression of its columns)."""
-    return snapshot.groupBy(period.alias(period_name), *dims).agg(*[total(m).alias(m) for m in measures])
+    return sum_by_grain(snapshot.withColumn(period_name, period), [period_name, *dims], measures)
 
 
-def order_by_grain(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Ascending order by the grain; -1 keys come first."""
-    return df.orderBy(*[F.col(k).asc() for k in keys])
+def order_by_grain(df: DataFrame, keys: list[str], per_file: bool = False) -> DataFrame:
+    """Ascending order by the grain; -1 keys come first.
+
+    With ``per_file`` the rows of each task are in order and none moves to another, which is what a
+    stored table needs: readers skip by the ranges of its files.
+    """
+    order = [F.col(k).asc() for k in keys]
+    return df.sortWithinPartitions(*order) if per_file else df.orderBy(*order)

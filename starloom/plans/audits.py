@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.audit import audit_foreign_keys as foreign_key_counts
 from ..operators.audit import audit_primary_key, not_null_counts, orphan_profile
 from ..operators.joins import broadcast_if_bounded
+from ..sources.store import Warehouse
 from ..sources.tables import SOURCE_SCHEMAS, WAREHOUSE_COLUMNS, read_typed
 from .warehouse import ALL_SPECS, DEFAULT_END, DEFAULT_START, MEASURES, SALES_FACTS, Sources
 
@@ -24,12 +25,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _all_tables(src: Sources) -> dict[str, DataFrame]:
-    facts = src.stored_facts()
-    daily = src.daily_sales_snapshot()
+def _all_tables(spark: SparkSession, source_dir: str, target: str | None) -> dict[str, DataFrame]:
+    """The seven tables as stored under ``target``; without one, built from the extracts.
+
+    The extracts give each large table once: the line fact and the daily snapshot are stored first.
+    """
+    if target is not None:
+        stored = Warehouse(spark, target, database=None)
+        return {s.name: stored.read(s) for s in ALL_SPECS}
+    src = Sources(spark, source_dir)
+    daily = src.stored_daily()
     return {
         "customers_dim": src.customers_dim(), "parts_dim": src.parts_dim(), "date_dim": src.date_dim(),
-        "month_dim": src.month_dim(), "sales_facts": facts, "daily_sales_snapshot": daily,
+        "month_dim": src.month_dim(), "sales_facts": src.stored_facts(), "daily_sales_snapshot": daily,
         "monthly_sales_snapshot": src.monthly_sales_snapshot(daily),
     }
 
@@ -41,9 +49,9 @@ def audit_fact_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
-def audit_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_primary_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Every repeated primary-key value of the seven warehouse tables."""
-    tables = _all_tables(Sources(spark, source_dir))
+    tables = _all_tables(spark, source_dir, target)
     return _union([audit_primary_key(tables[s.name], s.name, list(s.primary_key)) for s in ALL_SPECS])
 
 
@@ -51,9 +59,9 @@ def declared_foreign_keys() -> list[tuple[str, str, str]]:
     return [(s.name, c, r) for s in ALL_SPECS for c, r in s.foreign_keys]
 
 
-def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_foreign_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rows per declared foreign key whose value has no dimension row (twelve rows)."""
-    tables = _all_tables(Sources(spark, source_dir))
+    tables = _all_tables(spark, source_dir, target)
     facts = {n: tables[n] for n in ("sales_facts", "daily_sales_snapshot", "monthly_sales_snapshot")}
     dims = {n: tables[n] for n in ("customers_dim", "parts_dim", "date_dim", "month_dim")}
     return foreign_key_counts(spark, facts, dims, declared_foreign_keys())
@@ -80,9 +88,9 @@ def audit_foreign_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(out)
 
 
-def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_not_null(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """NULLs in each of the 22 columns the warehouse declares NOT NULL."""
-    tables = _all_tables(Sources(spark, source_dir))
+    tables = _all_tables(spark, source_dir, target)
     return _union([not_null_counts(tables[s.name], s.name, s.required) for s in ALL_SPECS])
 
 

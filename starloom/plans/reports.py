@@ -407,7 +407,7 @@ def unknown_member_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_sales_snapshot_by_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily snapshot under the ship-date role."""
     src = Sources(spark, source_dir)
-    return daily_snapshot(src.sales_facts(), src.date_dim(), "ship_date_key", src.calendar_rows)
+    return daily_snapshot(src.stored_facts(), src.date_dim(), "ship_date_key", src.calendar_rows)
 
 
 def quarterly_sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,8 +442,7 @@ def out_of_calendar_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact, daily and monthly totals of every measure over the sales the calendar keeps."""
     src = Sources(spark, source_dir)
-    facts = src.sales_facts()
-    daily = src.daily_sales_snapshot(facts)
+    facts, daily = src.stored_facts(), src.stored_daily()
     monthly = src.monthly_sales_snapshot(daily)
     kept = facts.join(broadcast_if_bounded(src.date_dim().select(F.col("key").alias("__k")), src.calendar_rows),
                       F.col("receipt_date_key") == F.col("__k"), "left_semi")

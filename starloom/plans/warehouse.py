@@ -25,7 +25,7 @@ from ..operators.dimensions import (
     month_spine,
     project_columns,
 )
-from ..operators.facts import default_unknown_key, require_grain, status_flag, join_header_lines
+from ..operators.facts import default_unknown_key, derive_measures, join_header_lines, require_grain, status_flags
 from ..operators.snapshots import flagged_total, periodic_snapshot, rollup_period, total
 from ..session import run_dir
 from ..sources.store import Warehouse
@@ -172,16 +172,17 @@ def month_dim(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> Data
     return add_unknown_member(conform(months, MONTH_DIM), "key", MONTH_DIM.unknown_labels)
 
 
-def sales_facts(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
+def sales_facts(order_line: DataFrame, order_header: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per order line that has an order and a line number.
 
     Six dimension keys (each -1 when NULL, never looked up), two 0/1 flags on exact codes,
     and five DECIMAL(18,2) measures; net sales is computed exactly and rounded once per line.
-    Repeated and corrected lines all stay.
+    Repeated and corrected lines all stay.  ``keep`` names further columns of the lines to carry along.
     """
     lines = require_grain(order_line, ["l_linenumber"])
     headers = order_header.select("o_orderkey", "o_custkey", "o_orderdate")
-    joined = join_header_lines(lines, headers, "l_orderkey", "o_orderkey")
+    joined = status_flags(join_header_lines(lines, headers, "l_orderkey", "o_orderkey"),
+                          {"is_fulfilled": ("l_linestatus", "F"), "is_returned": ("l_returnflag", "R")})
     facts = joined.select(
         F.col("o_orderkey").cast("bigint").alias("order_num"),
         F.col("l_linenumber").cast("int").alias("line_item_num"),
@@ -191,15 +192,15 @@ def sales_facts(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
         F.col("l_extendedprice").cast("decimal(18,2)").alias("gross_sales"),
         F.col("l_discount").cast("decimal(18,2)").alias("discount"),
         F.col("l_tax").cast("decimal(18,2)").alias("tax"),
-        status_flag("l_linestatus", "F").alias("is_fulfilled"),
-        status_flag("l_returnflag", "R").alias("is_returned"),
+        "is_fulfilled", "is_returned",
         default_unknown_key(date_key("o_orderdate")).alias("order_date_key"),
         default_unknown_key(date_key("l_commitdate")).alias("commit_date_key"),
         default_unknown_key(date_key("l_receiptdate")).alias("receipt_date_key"),
         default_unknown_key(date_key("l_shipdate")).alias("ship_date_key"),
+        *keep,
     )
-    facts = facts.withColumn("net_sales", net_sales("gross_sales", "discount", "tax", "is_returned"))
-    return conform(facts, SALES_FACTS)
+    facts = derive_measures(facts, {"net_sales": net_sales("gross_sales", "discount", "tax", "is_returned")})
+    return conform(facts, SALES_FACTS, keep)
 
 
 def snapshot_measures() -> dict:
@@ -314,6 +315,16 @@ class Sources:
 
         return self._memo("stored_facts", store)
 
+    def stored_daily(self) -> DataFrame:
+        """The daily snapshot, aggregated once and stored for what reads it more than once."""
+
+        def store() -> DataFrame:
+            path = run_dir(self.spark, "daily-snapshot")
+            self.daily_sales_snapshot().write.parquet(path)
+            return self.spark.read.parquet(path)
+
+        return self._memo("stored_daily", store)
+
     def daily_sales_snapshot(self, facts: DataFrame | None = None) -> DataFrame:
         if facts is not None:
             return daily_sales_snapshot(facts, self.date_dim(), self.calendar_rows)

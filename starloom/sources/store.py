@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.snapshots import order_by_grain
 from ..session import shared_dir
 from ..spec import TableSpec, conform, not_null_guard
 
@@ -86,7 +87,7 @@ class Warehouse:
             out = out.withColumns(partitions)
             # Group rows by partition value so each value is written as few files; adaptive
             # execution splits a value that holds a large share of the rows across tasks.
-            out = out.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *spec.primary_key)
+            out = order_by_grain(out.hint("rebalance", *partitions), [*partitions, *spec.primary_key], per_file=True)
         elif partitions_only:
             raise ValueError(f"{spec.name}: a partial replace needs partition columns")
         writer = out.write.partitionBy(*partitions) if partitions else out.write

@@ -47,12 +47,12 @@ class TableSpec:
         return ", ".join(f"`{c.name}` {c.type}" for c in self.columns)
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the declared columns by name, cast to the declared types, in declared order."""
+def conform(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select the declared columns by name, cast to the declared types, in declared order; ``keep`` follows as it is."""
     missing = [n for n in spec.names if n not in df.columns]
     if missing:
         raise ValueError(f"{spec.name}: result lacks declared columns {missing}")
-    return df.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns])
+    return df.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns], *keep)
 
 
 def not_null_guard(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,6 +1,6 @@
 """The library's queries with reference SQL, by name, for the comparison tests."""
 
-from starloom.plans import audits, customer_versions, customers, fact_merge, fulfilment, jobs, orders, reports, warehouse
+from starloom.plans import audits, customer_versions, customers, fact_merge, fulfilment, jobs, known_sales, orders, reports, snapshot_changes, warehouse
 
 WITH_SQL = {
     "customers_dim": warehouse.customers_dim_table,
@@ -69,6 +69,8 @@ WITH_SQL = {
     "open_orders_by_day": orders.open_orders_by_day,
     "customer_buying_sessions": orders.customer_buying_sessions,
     "allocate_order_totals": orders.allocate_order_totals,
+    "snapshot_change_feed": snapshot_changes.snapshot_change_feed,
+    "sales_as_known_at": known_sales.sales_as_known_at,
     "build_warehouse": jobs.build_warehouse,
     "refresh_dimensions": jobs.refresh_dimensions,
     "refresh_facts": jobs.refresh_facts,
