@@ -43,12 +43,16 @@ def _window(texts: arrays.Texts, found: arrays.Words, first: int, length: int) -
 
 
 class Windows:
-    """The windows of a block of items, by length: hashes, their words, and the items that have them."""
+    """The windows of a block of items, by length: sorted hashes, where their words begin, and whose they are.
+
+    The items' words are held once and not for each window, so a block takes a few times its own size.
+    """
 
     def __init__(self, items: list[tuple[str, str]], length: int):
-        self.lengths: dict[int, tuple[arrays.Lookup, dict[bytes, list[int]]]] = {}
         self.names = [name for name, _ in items]
-        made: dict[int, tuple[list[int], dict[bytes, list[int]]]] = {}
+        made: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        body, starts, ends = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        edge = count = 0
         for k, (_, text) in enumerate(items):
             for texts in arrays.slices(pa.array([text], pa.string())):
                 lower, found, hashes = _words(texts)
@@ -56,23 +60,32 @@ class Windows:
                 if not size:
                     continue
                 first = arrays.windows(found, size)
-                keys, owners = made.setdefault(size, ([], {}))
-                keys.extend(arrays.run_hashes(hashes, first, first + size).tolist())
-                for at in first.tolist():
-                    of = owners.setdefault(_window(lower, found, at, size), [])
-                    if not of or of[-1] != k:
-                        of.append(k)
-        for size, (keys, owners) in made.items():
-            self.lengths[size] = arrays.Lookup(np.array(keys, np.uint64)), owners
+                made.setdefault(size, []).append((arrays.run_hashes(hashes, first, first + size), first + count, np.full(len(first), k)))
+                body.append(lower.data)
+                starts.append(found.starts + edge)
+                ends.append(found.ends + edge)
+                edge, count = edge + len(lower.data), count + len(found)
+        self.texts = arrays.Texts(0, np.concatenate(body), np.array([0, edge]))
+        self.words = arrays.Words(np.concatenate(starts), np.concatenate(ends), np.array([0, count]))
+        self.lengths: dict[int, tuple[arrays.Lookup, np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size, parts in made.items():
+            keys, first, owner = (np.concatenate(column) for column in zip(*parts, strict=True))
+            order = np.argsort(keys, kind="stable")
+            self.lengths[size] = arrays.Lookup(keys), keys[order], first[order].astype(np.uint32), owner[order].astype(np.uint32)
 
     def occurrences(self, lower: arrays.Texts, found: arrays.Words, hashes: np.ndarray) -> list[tuple[int, int, list[int]]]:
         """First word, length and items of every window that occurs."""
         out = []
-        for size, (lookup, owners) in self.lengths.items():
+        for size, (lookup, keys, place, owner) in self.lengths.items():
             first = arrays.windows(found, size)
-            for at in first[lookup.has(arrays.run_hashes(hashes, first, first + size))].tolist():
-                if of := owners.get(_window(lower, found, at, size)):
-                    out.append((at, size, of))
+            rolled = arrays.run_hashes(hashes, first, first + size)
+            hit = lookup.has(rolled)
+            ranges = [np.searchsorted(keys, rolled[hit], side).tolist() for side in ("left", "right")]
+            for at, lo, hi in zip(first[hit].tolist(), *ranges, strict=True):
+                words = _window(lower, found, at, size)
+                of = {int(owner[k]) for k in range(lo, hi) if _window(self.texts, self.words, int(place[k]), size) == words}
+                if of:
+                    out.append((at, size, sorted(of)))
         return out
 
 

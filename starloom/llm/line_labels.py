@@ -21,6 +21,8 @@ from . import arrays
 TRAINING_DOCUMENTS = 2000
 #: Lines in the pieces that it is fitted on.
 TRAINING_LINES = 32
+#: Most of these pieces.
+TRAINING_PIECES = 10_000
 #: A text is kept if at least this share of its words is in content lines.
 CONTENT_SHARE = 0.5
 #: Basic rules: fewest words, words in a repeated window, and the most of them in a hundred.
@@ -160,6 +162,9 @@ def fit_field(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, rou
 def fit_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Field | None:
     """A field from at most ``most`` labelled documents, whose lines all take the document's label.
 
+    Long documents don't weigh without bound: of all their pieces of ``TRAINING_LINES`` lines at most
+    ``TRAINING_PIECES`` are drawn.
+
     The documents are those with the smallest hashes, so the same ones each time.  None if there
     aren't documents of both labels.
     """
@@ -176,12 +181,15 @@ def fit_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
         edge = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1)
         return [pa.ListArray.from_arrays(pa.array(edge, pa.int32()), pa.array(np.concatenate(flat) if flat else np.zeros(0)))]
 
-    rows = arrays.with_columns(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text",
-                               StructType([StructField("features", ArrayType(DoubleType(), False), False)]), make, keep_text=False).select("quality", "features").collect()
-    rows = [(q, np.array(f).reshape(-1, N_FEATURES)) for q, f in rows if len(f)]
-    if len({q for q, _ in rows}) < 2:
+    featured = arrays.with_columns(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text",
+                               StructType([StructField("features", ArrayType(DoubleType(), False), False)]), make, keep_text=False).where(F.size("features") > 0)
+    size = TRAINING_LINES * N_FEATURES
+    cut = featured.select("doc_id", "quality", "features", F.explode(F.sequence(F.lit(1), F.size("features"), F.lit(size))).alias("start"))
+    drawn = cut.select("doc_id", "quality", "start", F.slice("features", F.col("start"), F.lit(size)).alias("features")).orderBy(
+        F.xxhash64("doc_id", "start"), "doc_id", "start", "quality").limit(TRAINING_PIECES)
+    pieces = [(r.quality, np.array(r.features).reshape(-1, N_FEATURES)) for r in drawn.collect()]
+    if len({q for q, _ in pieces}) < 2:
         return None
-    pieces = [(q, f[lo : lo + TRAINING_LINES]) for q, f in rows for lo in range(0, len(f), TRAINING_LINES)]
     offsets = np.concatenate([[0], np.cumsum([len(f) for _, f in pieces])])
     return fit_field(np.concatenate([f for _, f in pieces]), offsets, np.repeat([int(q) for q, _ in pieces], np.diff(offsets)))
 

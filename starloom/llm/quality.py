@@ -75,7 +75,7 @@ def statistics(texts: arrays.Texts) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame, text: str = "text", into: str = "statistics") -> DataFrame:
-    """``docs`` with the statistics of each whole text in place of it; those of a null or empty one are all 0."""
+    """``docs`` with the statistics of each whole text in place of it; a null or empty one has those of a text without anything unusual."""
 
     def make(column: pa.Array) -> list[pa.Array]:
         rows = [statistics(texts) for texts in arrays.slices(column)]
@@ -171,7 +171,7 @@ def fit_documents(docs: DataFrame, labels: DataFrame) -> Discriminant:
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted for every row of ``docs``, each text read once.
 
-    Null and empty texts are scored by their statistics, all 0.  With fewer than two labelled
+    Null and empty texts are scored by their statistics, too.  With fewer than two labelled
     documents of a kind every document gets the label that is left, or 1 without any.
     """
     folder = run_dir(docs.sparkSession, "quality")

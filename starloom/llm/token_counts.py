@@ -50,7 +50,9 @@ class TokenTotals:
         try:
             # A batch without changes has one row with zeros, so that its commit can be seen.
             return self.spark.read.schema(DIFFERENCES).parquet(f"{self.root}/batch={batch}").limit(1).count() > 0
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def commit(self, batch: str, before: DataFrame | None = None, after: DataFrame | None = None) -> bool:
@@ -70,12 +72,17 @@ class TokenTotals:
         for more in signed[1:]:
             changes = changes.unionByName(more)
         # One file for a table of a row per group: the committer moves it into place as a whole.
-        changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batch={batch}")
+        changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).repartition(1).write.mode("overwrite").parquet(f"{self.root}/batch={batch}")
         return True
 
     def totals(self) -> DataFrame:
-        """Documents and tokens of each group that has documents."""
-        stored = self.spark.read.schema(DIFFERENCES).parquet(self.root)
+        """Documents and tokens of each group that has documents; none before the first batch."""
+        try:
+            stored = self.spark.read.schema(DIFFERENCES).parquet(self.root)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = self.spark.createDataFrame([], DIFFERENCES)
         return stored.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents > 0")
 
 
