@@ -5,8 +5,10 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.operators.facts import derive_measures, status_flags
 from starloom.operators.ranking import global_rank, top_k
 from starloom.operators.sequence import forward_fill, lead_and_ordinal
+from starloom.operators.snapshots import order_by_grain, sum_by_grain
 
 
 def made_up_events(spark, n=400, seed=5):
@@ -64,3 +66,27 @@ def test_hot_key_is_split_across_chunks(spark):
     hot = df.where("k = 0").count()
     sizes = [r["count"] for r in _chunked(df, "seq", 16).where("k = 0").groupBy("__chunk").count().collect()]
     assert len(sizes) >= 12 and max(sizes) <= hot / 4
+
+
+def test_flags_take_exact_codes_and_measures_keep_all_columns(spark):
+    df = spark.createDataFrame([("F", 2), ("f", 3), (" F", 4), (None, 5)], "status string, n int")
+    found = derive_measures(status_flags(df, {"done": ("status", "F")}), {"twice": F.col("n") * 2})
+    assert found.columns == ["status", "n", "done", "twice"]
+    assert sorted((r.n, r.done, r.twice) for r in found.collect()) == [(2, 1, 4), (3, 0, 6), (4, 0, 8), (5, 0, 10)]
+
+
+def test_sums_by_grain_are_zero_without_values_and_come_in_order(spark):
+    df = spark.createDataFrame([(2, 1, 5), (-1, 1, None), (2, 1, None), (2, 0, 7)], "day int, part int, n int")
+    found = order_by_grain(sum_by_grain(df, ["day", "part"], ["n"]), ["day", "part"])
+    assert list(map(tuple, found.collect())) == [(-1, 1, 0), (2, 0, 7), (2, 1, 5)]
+    per_task = order_by_grain(df.repartition(2, "day"), ["day", "part"], per_file=True).withColumn("task", F.spark_partition_id()).collect()
+    assert [tuple(r)[:2] for r in per_task if r.day == 2] == [(2, 0), (2, 1), (2, 1)]
+
+
+def test_audits_of_a_stored_warehouse_read_no_extract(spark, sf0001, tmp_path):
+    from starloom.plans import audits, jobs
+    jobs.build_warehouse(spark, sf0001, str(tmp_path), database="audited")
+    for audit in (audits.audit_primary_keys, audits.audit_foreign_keys, audits.audit_not_null):
+        stored = audit(spark, "no such folder", str(tmp_path))
+        assert sorted(map(str, stored.collect())) == sorted(map(str, audit(spark, sf0001).collect()))
+        assert all(str(tmp_path) in f for f in stored.inputFiles())

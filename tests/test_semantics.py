@@ -32,8 +32,8 @@ def tables(spark):
         (1, 2, 11, D("1"), D("50.00"), D("0.00"), D("0.00"), "R", "O", d(1995, 1, 5), d(1995, 1, 6), d(1995, 1, 7)),
         # lower-case and padded codes are not the proper codes
         (1, 3, 11, D("1"), D("10.00"), D("0.00"), D("0.00"), "r", "f", d(1995, 1, 5), d(1995, 1, 6), d(1995, 1, 7)),
-        # rounding half up: 1.00 x 1.045 = 1.045 -> 1.05
-        (2, 1, None, D("1"), D("1.00"), D("0.00"), D("0.045"), "A", None, None, None, None),
+        # rounding half up: 1.50 x 0.97 = 1.455 -> 1.46
+        (2, 1, None, D("1"), D("1.50"), D("0.03"), D("0.00"), "A", None, None, None, None),
         # NULL price: net NULL even when returned
         (2, 2, 12, D("1"), None, D("0.00"), D("0.00"), "R", "F", d(1999, 5, 1), d(1999, 5, 2), d(1999, 5, 3)),
         # no line number: dropped
@@ -59,7 +59,7 @@ def test_fact_rows_and_measures(tables):
     assert rows[(1, 2)].is_returned == 1 and rows[(1, 2)].net_sales == D("0.00")
     assert rows[(1, 3)].is_returned == 0 and rows[(1, 3)].is_fulfilled == 0
     r = rows[(2, 1)]
-    assert r.net_sales == D("1.05")
+    assert r.net_sales == D("1.46")
     assert (r.customer_key, r.part_key, r.order_date_key, r.receipt_date_key) == (-1, -1, -1, -1)
     assert rows[(2, 2)].net_sales is None
     assert rows[(1, 1)].order_date_key == 19950101 and rows[(1, 1)].receipt_date_key == 19950107
@@ -75,7 +75,7 @@ def test_daily_snapshot(tables):
     assert (r.num_parts, r.gross_sales, r.net_sales) == (D("4.00"), D("200.00"), D("189.00"))
     r = rows[(19950107, 7, 11)]
     assert (r.num_parts_returned, r.sales_returned, r.gross_sales) == (D("1.00"), D("50.00"), D("60.00"))
-    assert rows[(-1, -1, -1)].net_sales == D("1.05")
+    assert rows[(-1, -1, -1)].net_sales == D("1.46")
     assert rows[(19950102, -1, -1)].gross_sales == 0
     # the 1999 receipt is outside the calendar and dropped
     assert not any(k[0] == 19990503 for k in rows)

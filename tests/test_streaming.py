@@ -17,7 +17,7 @@ from starloom.plans.warehouse import (
     sales_facts,
 )
 from starloom.sources.tables import SOURCE_SCHEMAS
-from starloom.streaming import customers, dedup, facts, receipts, snapshots
+from starloom.streaming import customers, dedup, facts, overdue, receipts, snapshots
 
 T = dt.datetime
 
@@ -140,3 +140,15 @@ def test_customer_upserts_equal_batch_merge(spark, split):
                                                valid_changes(frame(spark, "customer_updates", feed)), KEY, ATTRIBUTES))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     assert {(r.c_custkey, r.c_name, r.last_change_seq) for r in got.collect()} == {(1, "c", 3), (2, "new", 5)}
+
+
+def test_overdue_orders_are_reported_once(spark):
+    day, late = dt.date(1995, 1, 1), lambda k: T(1995, 4, 1) + dt.timedelta(days=k)  # order 1 falls due on 1 April
+    arrivals = [
+        {"order_header": [header(1, 7, day, T(1995, 1, 1)), header(2, None, day, T(1995, 1, 1)), header(3, 7, day, T(1995, 1, 1)), header(4, 7, None, T(1995, 1, 1))],
+         "order_line": [line(2, 1, "1", day, late(-1)), line(5, 1, "1", day, T(1995, 1, 1))]},
+        {"order_header": [header(5, 8, day, late(9)), header(6, 8, day, late(9)), header(7, 8, dt.date(1995, 3, 1), late(10))], "order_line": [line(3, 1, "1", day, late(0))]},
+        {"order_header": [], "order_line": [line(1, 1, "1", day, late(20)), line(1, 2, "1", day, late(21)), line(9, 1, "1", day, late(21))]},
+    ]
+    found = run_in_phases(spark, lambda l, b, c: overdue.stream_overdue_orders(spark, l, f"{b}/overdue", c, 100), arrivals)
+    assert sorted(map(tuple, found.collect())) == [(1, 7, late(0), late(20)), (3, 7, late(0), late(0)), (6, 8, late(9), None)]
