@@ -12,6 +12,7 @@ from ..functions.times import day_of_key, epoch_micros
 from ..operators.dimensions import flatten_hierarchy
 from ..operators.sequence import forward_fill
 from ..session import run_dir
+from ..sources.store import Warehouse
 from ..sources.tables import read_typed
 from ..spec import ColumnSpec as C
 from ..spec import TableSpec, conform
@@ -25,6 +26,8 @@ CUSTOMERS_DIM_VERSIONS = TableSpec(
      C("valid_from", "timestamp_ntz"), C("valid_to", "timestamp_ntz"), C("is_current", "boolean", False)),
     primary_key=("key",),
     unknown_labels=CUSTOMERS_DIM.unknown_labels,
+    account="customer_key",
+    erased_labels=CUSTOMERS_DIM.erased_labels,
 )
 VERSIONED_FACTS = TableSpec(
     "sales_facts_with_customer_version",
@@ -40,7 +43,7 @@ CUSTOMER_BALANCES = TableSpec(
 )
 
 
-def customers_dim_versions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def customers_dim_versions(spark: SparkSession, source_dir: str, target: str | Warehouse | None = None) -> DataFrame:
     """One row and one surrogate key per account version, plus the unknown member, stored.
 
     The surrogate is twice the account key for the version of the opening extract, and twice the

@@ -26,7 +26,7 @@ from ..operators.joins import hot_keys, join_unique
 from ..operators.sequence import forward_fill
 from ..session import run_dir
 from ..sources.tables import read_typed
-from ..sources.store import latest_version
+from ..sources.store import Warehouse, latest_version
 from ..spec import ColumnSpec, TableSpec
 from .warehouse import CUSTOMERS_DIM, Sources, customers_dim, store_table
 
@@ -34,6 +34,15 @@ KEY = "c_custkey"
 ATTRIBUTES = ["c_name", "c_address", "c_nationkey", "c_phone", "c_mktsegment", "c_acctbal"]
 # When the opening extract's accounts first became valid.
 HISTORY_START = "1992-01-01 00:00:00"
+# The stored history, and the changes it leaves out.
+HISTORY, HISTORY_QUARANTINE = "customers_history", "customers_history_quarantine"
+
+
+def account_table(name: str, df: DataFrame) -> TableSpec:
+    """The spec of a stored table with the columns of ``df``, which has accounts as the sources give them."""
+    columns = tuple(ColumnSpec(f.name, f.dataType.simpleString()) for f in df.schema)
+    labels = {f"c_{column}": label for column, label in CUSTOMERS_DIM.erased_labels.items()}
+    return TableSpec(name, columns, account=KEY, erased_labels=labels)
 
 
 def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,19 +117,18 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_history(opening_accounts(spark, source_dir), changes, KEY, ATTRIBUTES, ntz(HISTORY_START))
 
 
-def customers_history_scd2(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def customers_history_scd2(spark: SparkSession, source_dir: str, target: str | Warehouse | None = None) -> DataFrame:
     """Type 2 history: one row per version of each account, with its validity interval, stored.
 
     Changes with an invalid op are stored beside it, as ``customers_history_quarantine``.
     """
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        columns = tuple(ColumnSpec(f.name, f.dataType.simpleString()) for f in df.schema)
-        return store_table(spark, df, TableSpec(name, columns), target)
+        return store_table(spark, df, account_table(name, df), target)
 
-    store(quarantine_changes(change_feed(spark, source_dir)), "customers_history_quarantine")
+    store(quarantine_changes(change_feed(spark, source_dir)), HISTORY_QUARANTINE)
     hist = customer_history(spark, source_dir)
-    return store(hist.select(KEY, F.col("version").cast("int"), "valid_from", "valid_to", "is_current", *ATTRIBUTES), "customers_history")
+    return store(hist.select(KEY, F.col("version").cast("int"), "valid_from", "valid_to", "is_current", *ATTRIBUTES), HISTORY)
 
 
 def customers_dim_current(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ partially aggregated shuffle on the line key.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ from ..functions.times import epoch_micros
 from ..session import run_dir
 from ..sources.tables import read_typed
 from ..sources.store import latest_version
-from .warehouse import SALES_FACTS, sales_facts
+from ..spec import ColumnSpec, TableSpec
+from .warehouse import SALES_FACTS, sales_facts, store_table
 
 LINE_KEY = ["l_orderkey", "l_linenumber"]
+#: Merges after which the segments of the stored state are folded into one.
+SEGMENTS = 30
+CURRENT_FACTS = replace(SALES_FACTS, name="sales_facts_current")
+LINE_CONFLICTS = TableSpec(
+    "sales_facts_conflicts", (ColumnSpec("l_orderkey", "bigint", False), ColumnSpec("l_linenumber", "int", False)), primary_key=tuple(LINE_KEY))
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -32,16 +40,18 @@ def _candidates(lines: DataFrame) -> DataFrame:
     keyed = lines.where(F.col("l_linenumber").isNotNull()).select(
         *LINE_KEY, F.struct(at.alias("at"), row.alias("row")).alias("__hi"),
         F.struct((-at).alias("at"), row.alias("row")).alias("__lo"))
-    return keyed.groupBy(*LINE_KEY).agg(F.max("__hi").alias("__hi"), F.min("__lo").alias("__lo"))
+    return combined(keyed)
+
+
+def combined(states: DataFrame) -> DataFrame:
+    """One state from the rows of several."""
+    return states.groupBy(*LINE_KEY).agg(F.max("__hi").alias("__hi"), F.min("__lo").alias("__lo"))
 
 
 def merge_lines(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The new merge state after ``batch`` (order-line rows) arrives."""
     fresh = _candidates(batch)
-    if state is None:
-        return fresh
-    both = state.unionByName(fresh)
-    return both.groupBy(*LINE_KEY).agg(F.max("__hi").alias("__hi"), F.min("__lo").alias("__lo"))
+    return fresh if state is None else combined(state.unionByName(fresh))
 
 
 def winning_lines(state: DataFrame) -> DataFrame:
@@ -54,32 +64,63 @@ def conflicting_keys(state: DataFrame) -> DataFrame:
 
 
 class FactUpsert:
-    """Stored merge state under ``root``; each merge writes a new version of it."""
+    """Stored merge state under ``root``, in segments: a merge reads and writes its own batch only.
+
+    The segments are combined when the state is read, and folded into one after every
+    ``SEGMENTS`` merges.  A batch that was broken off, or is sent again, changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        stored = latest_version(spark, f"{self.root}/state")
-        self.version = -1 if stored is None else stored
+        self.folded = self._latest("folded")
+        self.version = max(self.folded, self._latest("segments"))
+
+    def _latest(self, kind: str) -> int:
+        stored = latest_version(self.spark, f"{self.root}/{kind}")
+        return -1 if stored is None else stored
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/state/v={version:06d}"
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/v={version:06d}"
 
     def state(self) -> DataFrame | None:
-        return None if self.version < 0 else self.spark.read.parquet(self._path(self.version))
+        """Every line key with its latest rows; None before the first merge."""
+        if self.version < 0:
+            return None
+        paths = [self._path("segments", v) for v in range(self.folded + 1, self.version + 1)]
+        if self.folded >= 0:
+            paths.append(self._path("folded", self.folded))
+        parts = self.spark.read.parquet(*paths)
+        return parts if len(paths) == 1 else combined(parts)
 
     def merge(self, batch: DataFrame) -> None:
-        merged = merge_lines(self.state(), batch)
-        merged.write.mode("overwrite").parquet(self._path(self.version + 1))
+        merge_lines(None, batch).write.mode("overwrite").parquet(self._path("segments", self.version + 1))
         self.version += 1
-        conflicting_keys(self.state()).write.mode("overwrite").parquet(f"{self.root}/quarantine/v={self.version:06d}")
+        if self.version - self.folded >= SEGMENTS:
+            self.state().write.mode("overwrite").parquet(self._path("folded", self.version))
+            self.folded = self.version
+
+    def store(self, order_header: DataFrame, target: str | None = None) -> DataFrame:
+        """Write the fact, and beside it the keys whose latest rows conflict; returns the stored fact."""
+        state = self.state()
+        store_table(self.spark, conflicting_keys(state), LINE_CONFLICTS, target)
+        return store_table(self.spark, sales_facts(winning_lines(state), order_header), CURRENT_FACTS, target)
+
+
+def _headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_typed(spark, source_dir, "order_header", ["o_orderkey", "o_custkey", "o_orderdate"])
+
 
-    def facts(self, order_header: DataFrame) -> DataFrame:
-        return sales_facts(winning_lines(self.state()), order_header)
+def current_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The line fact with one current row per order line, from all arrivals at once."""
+    lines = merge_lines(None, read_typed(spark, source_dir, "order_line"))
+    return sales_facts(winning_lines(lines), _headers(spark, source_dir)).select(*SALES_FACTS.names)
 
 
-def sales_facts_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The line fact with one current row per order line: latest arrival wins."""
+def sales_facts_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The line fact with one current row per order line, merged by year of arrival and stored."""
+    lines = read_typed(spark, source_dir, "order_line")
     store = FactUpsert(spark, run_dir(spark, "fact-upsert"))
-    store.merge(read_typed(spark, source_dir, "order_line"))
-    headers = read_typed(spark, source_dir, "order_header", ["o_orderkey", "o_custkey", "o_orderdate"])
-    return store.facts(headers).select(*SALES_FACTS.names)
+    year = F.year("ingested_at")
+    for (arrived,) in sorted(lines.select(year).distinct().collect()) or [(0,)]:
+        store.merge(lines.where(year == arrived))
+    return store.store(_headers(spark, source_dir), target)

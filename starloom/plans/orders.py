@@ -14,7 +14,7 @@ from ..operators.levels import interval_changes, running_levels
 from ..operators.ranking import count_below
 from ..session import run_dir
 from ..sources.tables import read_typed
-from .fact_merge import sales_facts_upsert
+from .fact_merge import current_facts
 from .warehouse import PARTS_DIM, Sources
 
 #: Longest pause between two order dates of a phase of regular buying.
@@ -80,7 +80,7 @@ def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     day on.  Lines without both dates in the calendar are left out.
     """
     src = Sources(spark, source_dir)
-    lines = _stored(sales_facts_upsert(spark, source_dir).where(
+    lines = _stored(current_facts(spark, source_dir).where(
         _in_calendar(src, "order_date_key") & _in_calendar(src, "receipt_date_key")).select(
         "order_num", "order_date_key", "ship_date_key", "receipt_date_key", "gross_sales"), "open-lines")
     ordered, shipped, received = (F.col(f"{c}_date_key") for c in ("order", "ship", "receipt"))
@@ -122,7 +122,7 @@ def allocate_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     totals = read_typed(spark, source_dir, "order_header", ["o_orderkey", "o_totalprice"]).select(
         F.col("o_orderkey").alias("order_num"), (F.col("o_totalprice") * 100).cast("decimal(17,0)").alias("total"))
-    lines = sales_facts_upsert(spark, source_dir).select(
+    lines = current_facts(spark, source_dir).select(
         "order_num", "line_item_num", "part_key", F.greatest(F.coalesce(F.col("gross_sales") * 100, F.lit(0)), F.lit(0)).cast("decimal(20,0)").alias("weight"))
     order = Window.partitionBy("order_num")
     joined = lines.join(totals, "order_num").withColumn("all", F.sum("weight").over(order).cast("decimal(20,0)"))

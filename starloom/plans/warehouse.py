@@ -47,6 +47,8 @@ CUSTOMERS_DIM = TableSpec(
     # Labels of the unknown member of each dimension.
     unknown_labels={"name": "unknown name", "address": "unknown address", "nation": "unknown nation",
                     "region": "unknown region", "phone": "unknown phone number"},
+    account="key",
+    erased_labels={"name": "unknown name", "address": "unknown address", "phone": "unknown phone number"},
 )
 PARTS_DIM = TableSpec(
     "parts_dim",
@@ -340,13 +342,14 @@ def _with_bounds(spark, source_dir, start, end) -> Sources:
     return Sources(spark, source_dir, start or DEFAULT_START, end or DEFAULT_END)
 
 
-def store_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: str | None,
+def store_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: str | Warehouse | None,
                 partitions: dict | None = None) -> DataFrame:
     """Write ``df`` as table ``spec`` under ``target`` (replacing it) and return the stored table.
 
     Without a target it is the warehouse in the shared folder, whose content it replaces.
     """
-    return Warehouse(spark, target).write(df, spec, partitions)
+    warehouse = target if isinstance(target, Warehouse) else Warehouse(spark, target)
+    return warehouse.write(df, spec, partitions)
 
 
 def receipt_month_partitions() -> dict:
@@ -359,7 +362,7 @@ def month_partitions() -> dict:
     return {"receipt_month": F.col("reciept_month_key")}
 
 
-def customers_dim_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def customers_dim_table(spark: SparkSession, source_dir: str, target: str | Warehouse | None = None) -> DataFrame:
     """Customer dimension from the customer master and geography extracts, stored."""
     return store_table(spark, Sources(spark, source_dir).customers_dim(), CUSTOMERS_DIM, target)
 

@@ -11,6 +11,9 @@ that receive rows, within the current version (dynamic partition overwrite).
 
 Earlier versions stay on disk, for readers that are still at work on them; ``versions`` lists
 them for whoever cleans up.
+
+A target may hold a register of erased accounts.  Every later write of a table that declares
+personal columns then has labels in place of these accounts' values, whatever it was built from.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from pyspark.sql import functions as F
 
 from ..operators.snapshots import order_by_grain
 from ..session import shared_dir
-from ..spec import TableSpec, conform, not_null_guard
+from ..spec import ColumnSpec, TableSpec, conform, not_null_guard
+
+ERASED_ACCOUNTS = TableSpec("erased_accounts", (ColumnSpec("customer_key", "bigint", False),), primary_key=("customer_key",))
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -42,12 +47,20 @@ def default_target(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/warehouse"
 
 
+def relabelled(df: DataFrame, key: str, erased: DataFrame, labels: dict) -> DataFrame:
+    """``df`` with ``labels`` in place of the values of rows whose ``key`` is among the ``erased`` keys (one column)."""
+    marks = erased.select(F.col(erased.columns[0]).alias(key), F.lit(True).alias("__erased"))
+    values = {c: F.when(F.col("__erased"), F.lit(label)).otherwise(F.col(c)) for c, label in labels.items()}
+    return df.join(marks, key, "left").withColumns(values).select(*df.columns)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = "warehouse"):
         """``database`` None keeps the tables out of the session catalog (internal stores)."""
         self.spark = spark
         self.root = (root or default_target(spark)).rstrip("/")
         self.database = database
+        self._written: list[str] = []
 
     def versions(self, name: str) -> list[str]:
         """The folders of all complete versions of a table, the current one last."""
@@ -82,7 +95,7 @@ class Warehouse:
         table is then stored split by them (one folder per value).  With ``partitions_only``
         only the partitions present in ``df`` are replaced and the others stay as stored.
         """
-        out = not_null_guard(conform(df, spec), spec)
+        out = not_null_guard(self._without_erased(conform(df, spec), spec), spec)
         if partitions:
             out = out.withColumns(partitions)
             # Group rows by partition value so each value is written as few files; adaptive
@@ -96,10 +109,31 @@ class Warehouse:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(stored[-1])
         else:
             number = int(stored[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if stored else 0
-            writer.parquet(f"{self.root}/{spec.name}/{number:06d}-{uuid.uuid4().hex[:8]}")
+            folder = f"{self.root}/{spec.name}/{number:06d}-{uuid.uuid4().hex[:8]}"
+            writer.parquet(folder)
+            self._written.append(folder)
         self._register(spec.name)
         return self.read(spec)
 
+    def _without_erased(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        if spec.account is None or not self.exists(ERASED_ACCOUNTS.name):
+            return df
+        return relabelled(df, spec.account, self.read(ERASED_ACCOUNTS), spec.erased_labels)
+
+    def remove_replaced(self, name: str) -> list[str]:
+        """Remove the replaced versions of a table that this object wrote; returns those left, which others wrote."""
+        *replaced, _ = self.versions(name)
+        own = {f.rsplit("/", 1)[1]: f for f in self._written if f.rsplit("/", 2)[1] == name}
+        left = []
+        for version in replaced:
+            folder = own.get(version.rsplit("/", 1)[1])
+            if folder is None:
+                left.append(version)
+                continue
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return left
+
     def _register(self, name: str) -> None:
         """Point the table's name at its current version."""
         if self.database is None:

@@ -28,6 +28,9 @@ class TableSpec:
     foreign_keys: tuple[tuple[str, str], ...] = ()  # (column, referenced table); the target column is `key`
     unknown_labels: dict = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    #: The column that names the account a row is about, and what its personal columns say once that account is erased.
+    account: str | None = None
+    erased_labels: dict = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:

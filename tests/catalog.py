@@ -1,6 +1,6 @@
 """The library's queries with reference SQL, by name, for the comparison tests."""
 
-from starloom.plans import audits, customer_versions, customers, fact_merge, fulfilment, jobs, known_sales, orders, reports, snapshot_changes, warehouse
+from starloom.plans import audits, customer_versions, customers, erasure, fact_merge, fulfilment, jobs, known_sales, orders, people, reports, snapshot_changes, warehouse
 
 WITH_SQL = {
     "customers_dim": warehouse.customers_dim_table,
@@ -62,6 +62,9 @@ WITH_SQL = {
     "customer_balance_snapshot": customer_versions.customer_balance_snapshot,
     "late_arriving_customers": customer_versions.late_arriving_customers,
     "sales_restatement_by_arrival": reports.sales_restatement_by_arrival,
+    "customer_duplicate_clusters": customers.customer_duplicate_clusters,
+    "merge_duplicate_customers": people.merge_duplicate_customers,
+    "erase_closed_accounts": erasure.erase_closed_accounts,
     "sales_facts_upsert": fact_merge.sales_facts_upsert,
     "order_fulfilment_snapshot": fulfilment.order_fulfilment_snapshot,
     "parts_bought_together": orders.parts_bought_together,

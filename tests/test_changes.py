@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
 
 from starloom.functions.times import ntz
 from starloom.operators.changes import (
@@ -14,9 +15,11 @@ from starloom.operators.changes import (
     valid_changes,
     version_history,
 )
+from starloom.plans import fact_merge
 from starloom.plans.customers import customer_change_quarantine, customers_history_scd2
 from starloom.plans.fact_merge import conflicting_keys, merge_lines, winning_lines
 from starloom.sources.store import Warehouse
+from starloom.sources.tables import read_typed
 
 ATTRS = ["c_name", "c_nationkey"]
 FEED = "change_seq bigint, c_custkey bigint, op string, changed_at timestamp_ntz, c_name string, c_nationkey int"
@@ -135,3 +138,14 @@ def test_history_and_its_quarantine_are_stored(spark, sf001, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     assert wh.read("customers_history").count() == history.count() > 0
     assert wh.read("customers_history_quarantine").count() == customer_change_quarantine(spark, sf001).count() > 0
+
+
+def test_segments_of_a_merge_state_are_folded(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_merge, "SEGMENTS", 2)
+    lines = read_typed(spark, sf0001, "order_line")
+    for part in (0, 1, 2, 1):  # one batch is sent again, and the store is reopened for each
+        store = fact_merge.FactUpsert(spark, str(tmp_path / "split"))
+        store.merge(lines.where(F.pmod(F.xxhash64("l_orderkey", "ingested_at"), F.lit(3)) == part))
+    assert (store.version, store.folded) == (3, 3)
+    once = merge_lines(None, lines)
+    assert sorted(map(str, store.state().collect())) == sorted(map(str, once.collect()))
