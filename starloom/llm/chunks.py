@@ -1,7 +1,7 @@
 """Finding hashes that occur more than once in a corpus, and telling each part of it which.
 
 The documents are stored once in the shared folder, dealt into chunks of a bounded number of
-rows, in a table bucketed by chunk.  A chunk sends every distinct hash it has to the part of
+bytes, in a table bucketed by chunk.  A chunk sends every distinct hash it has to the part of
 the hash range that owns it, and gets back those that matter to it.  However often a hash
 occurs, each chunk sends it once, so no key is hot; and since the table is bucketed, answers
 are joined to the chunks without shuffling the texts again.
@@ -10,31 +10,61 @@ are joined to the chunks without shuffling the texts again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import run_dir
 from . import arrays
 
-#: Rows in a chunk. A task holds one chunk in Python at a time.
-CHUNK_ROWS = 4096
+#: Bytes of text in a chunk, unless a single text has more.  A task holds one chunk in Python at a time.
+CHUNK_BYTES = 12 << 20
+#: What a row counts besides its text, so that short texts don't make a chunk of too many rows.
+ROW_BYTES = 256
+#: Bytes of hashes that a part of the hash range is sent.
+PART_BYTES = 16 << 20
 
 MESSAGE = "part int, chunk long, keys binary, notes binary"
 
 
-def store_chunks(docs: DataFrame, rows: int = CHUNK_ROWS) -> DataFrame:
+def dealt(sizes: np.ndarray, filled: int, most: int) -> np.ndarray:
+    """The chunk of each row, counted from the one that is open with ``filled`` bytes; a full chunk takes no further row."""
+    out, chunk = np.zeros(len(sizes), np.int64), 0
+    for i, size in enumerate(sizes.tolist()):
+        if filled and filled + size > most:
+            chunk, filled = chunk + 1, 0
+        out[i], filled = chunk, filled + size
+    return out
+
+
+def store_chunks(docs: DataFrame, text: str = "text", most: int = CHUNK_BYTES) -> DataFrame:
     """``docs`` as stored rows ``(chunk, row)``, with all columns of ``docs`` in ``row``."""
     spark = docs.sparkSession
     arrays.bound_batches(spark)
     name = f"chunks_{uuid.uuid4().hex}"
     buckets = max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The id has the partition in its upper bits and counts rows in the lower ones.
-    chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows)).cast("long")
-    (docs.select(chunk.alias("chunk"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids have the partition in their upper bits.
+        chunk, filled = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            length = pc.fill_null(pc.binary_length(batch.column(0).field(text)), 0)
+            sizes = length.to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES
+            own = dealt(sizes, filled, most)
+            if len(own):
+                last = own == own[-1]
+                filled = int(sizes[last].sum()) + (filled if own[-1] == 0 else 0)
+                yield pa.RecordBatch.from_arrays([pa.array(own + chunk), batch.column(0)], ["chunk", "row"])
+                chunk += int(own[-1])
+
+    (rows.mapInArrow(deal, StructType([StructField("chunk", LongType(), False), *rows.schema.fields]))
      .write.format("parquet").option("path", run_dir(spark, "chunks")).option("compression", "zstd")
      .bucketBy(buckets, "chunk").sortBy("chunk").saveAsTable(name))
     stored = spark.table(name)
@@ -42,9 +72,14 @@ def store_chunks(docs: DataFrame, rows: int = CHUNK_ROWS) -> DataFrame:
     return stored
 
 
-def part_count(stored: DataFrame) -> int:
-    """Parts of the hash range: one for each chunk, so that a part is as large as a chunk."""
-    return max(1, stored.select("chunk").distinct().count())
+def part_count(stored: DataFrame, hashed_bytes: Column) -> int:
+    """Parts of the hash range, by the bytes of hashes that the rows may send, but no more than there are chunks.
+
+    There are at least as many as shuffle partitions, if there are as many chunks.
+    """
+    chunks, volume = stored.agg(F.count_distinct("chunk"), F.coalesce(F.sum(hashed_bytes), F.lit(0))).first()
+    least = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(chunks, max(least, -(-int(volume) // PART_BYTES))))
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:

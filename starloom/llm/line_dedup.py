@@ -86,8 +86,9 @@ def delete_repeated_runs(docs: DataFrame, text: str = "text", order: str = "doc_
     copy of each line always stays.  Every row stays, also one that loses all its lines; the other
     lines are unchanged.  A null text stays null.
     """
-    stored = chunks.store_chunks(docs)
-    parts = chunks.part_count(stored)
+    stored, whole_text = chunks.store_chunks(docs, text), F.col(f"row.`{text}`")
+    # At most one fingerprint of 8 bytes for each line.
+    parts = chunks.part_count(stored, 8 * (1 + F.length(whole_text) - F.length(F.replace(whole_text, F.lit("\n")))))
     last = np.iinfo(np.int64).max
 
     def fingerprints(table: pa.Table) -> pa.Table:

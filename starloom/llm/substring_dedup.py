@@ -61,8 +61,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = REPEAT_WOR
     if length < 2:
         raise ValueError("length must be at least 2 words")
     block = (length + 1) // 2
-    stored = chunks.store_chunks(docs)
-    parts = chunks.part_count(stored)
+    stored, whole_text = chunks.store_chunks(docs, text), F.col(f"row.`{text}`")
+    # A hash is about as long as a word.
+    parts = chunks.part_count(stored, F.octet_length(whole_text))
 
     def anchors(table: pa.Table) -> pa.Table:
         blocks, probes = [], []
