@@ -139,11 +139,17 @@ def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
                          vector_to_array("probability")[1].alias("return_probability"), "split")
 
 
+#: Months within which the lines of an order are received.
+DELIVERY_MONTHS = 5
+
+
 def monthly_net_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
     """Next months' net sales per region from the monthly snapshot.
 
     Per region, a least-squares trend over the month index plus a seasonal term (the mean
-    residual of the calendar month), fitted with Spark's regression aggregates.
+    residual of the calendar month), fitted with Spark's regression aggregates.  The history ends
+    before the month of the last order, as receipts only trail off from then on, and starts
+    ``DELIVERY_MONTHS`` after the first one, when they have reached their full number.
     """
     src = Sources(spark, source_dir)
     monthly = src.monthly_sales_snapshot().where(F.col("reciept_month_key") != -1)
@@ -153,6 +159,11 @@ def monthly_net_sales_forecast(spark: SparkSession, source_dir: str, horizon: in
     # Every region over every calendar month, an empty month counting as zero.
     grid = _region_grid(customers, src, "reciept_month_key", "month")
     history = grid.join(sales, ["region", "reciept_month_key"], "left").fillna(0, ["net_sales"])
+    ordered = src.table("order_header").where(F.col("o_orderdate").between(F.lit(src.start), F.lit(src.end)))
+    first, last = ordered.agg(F.min("o_orderdate"), F.max("o_orderdate")).first()
+    if last is not None:
+        month = month_index("reciept_month_key")
+        history = history.where(month.between(first.year * 12 + first.month - 1 + DELIVERY_MONTHS, last.year * 12 + last.month - 2))
     history = history.withColumns({"t": month_index("reciept_month_key").cast("double"),
                                    "y": F.col("net_sales").cast("double"),
                                    "moy": (F.col("reciept_month_key") % 100).cast("int")})

@@ -74,4 +74,12 @@ def test_forecast_has_horizon_rows_per_region(spark, sf001):
     out = estimates.monthly_net_sales_forecast(spark, sf001, horizon=3).collect()
     regions = {r.region for r in out}
     assert len(out) == 3 * len(regions)
-    assert all(r.forecast_month_key > 199812 for r in out)
+    # The last order is of August 1998, so July is the last whole month.
+    assert {r.forecast_month_key for r in out} == {199808, 199809, 199810}
+
+
+def test_forecast_is_near_the_last_whole_year(spark, sf001):
+    year = Sources(spark, sf001).monthly_sales_snapshot().where("reciept_month_key between 199708 and 199807")
+    mean = float(year.agg(F.sum("net_sales")).first()[0]) / 12
+    forecast = sum(r.forecast_net_sales for r in estimates.monthly_net_sales_forecast(spark, sf001, horizon=12).collect()) / 12
+    assert abs(forecast / mean - 1) < 0.2
