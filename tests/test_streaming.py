@@ -152,3 +152,13 @@ def test_overdue_orders_are_reported_once(spark):
     ]
     found = run_in_phases(spark, lambda l, b, c: overdue.stream_overdue_orders(spark, l, f"{b}/overdue", c, 100), arrivals)
     assert sorted(map(tuple, found.collect())) == [(1, 7, late(0), late(20)), (3, 7, late(0), late(0)), (6, 8, late(9), None)]
+
+
+def test_overdue_alert_is_withdrawn_when_a_timely_line_turns_up(spark):
+    day = dt.date(1995, 1, 1)  # orders 1 and 2 fall due on 1 April
+    arrivals = [
+        {"order_header": [header(1, 7, day, T(1995, 1, 1)), header(2, 7, day, T(1995, 1, 1))], "order_line": [line(3, 1, "1", day, T(1995, 5, 1))]},
+        {"order_header": [], "order_line": [line(1, 1, "1", day, T(1995, 3, 1))]},
+    ]
+    found = run_in_phases(spark, lambda l, b, c: overdue.stream_overdue_orders(spark, l, f"{b}/overdue", c, 100), arrivals)
+    assert [tuple(r) for r in found.collect()] == [(2, 7, T(1995, 4, 1), None)]
