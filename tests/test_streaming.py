@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,16 @@ def test_overdue_alert_is_withdrawn_when_a_timely_line_turns_up(spark):
     ]
     found = run_in_phases(spark, lambda l, b, c: overdue.stream_overdue_orders(spark, l, f"{b}/overdue", c, 100), arrivals)
     assert [tuple(r) for r in found.collect()] == [(2, 7, T(1995, 4, 1), None)]
+
+def test_snapshot_stream_keeps_few_files_for_each_month(spark):
+    roots = set()
+
+    def run(landing, base, checkpoint):
+        roots.add(f"{base}/wh")
+        return snapshots.stream_monthly_snapshot(spark, landing, f"{base}/wh", checkpoint, 100)
+
+    # Made-up orders: many lines of one receipt month, spread over all tasks of the join.
+    day = dt.date(1995, 1, 9)
+    run_in_phases(spark, run, [{"order_header": [header(k, 7, day, T(1995, 1, 1)) for k in range(200)],
+                                "order_line": [line(k, 1, "1", day, T(1995, 1, 10)) for k in range(200)]}])
+    assert len(list(Path(roots.pop()).glob("fact_log/receipt_month=199501/batch=0/*.parquet"))) == 1
