@@ -16,6 +16,7 @@ from ..functions import month_index
 from ..functions.times import day_of_key
 from ..operators.joins import lookup
 from ..operators.star import star_query
+from ..session import run_dir
 from .reports import _in_calendar, _month_of, _region_grid, region_lookup
 from .warehouse import Sources
 
@@ -130,9 +131,14 @@ def return_model_pipeline():
 
 
 def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit a logistic model of returns on the training lines and score every line."""
+    """Fit a logistic model of returns on the training lines and score every line.
+
+    Each step of the fit reads the features, so they are joined once and stored.
+    """
     from pyspark.ml.functions import vector_to_array
-    data = return_features(spark, source_dir)
+    path = run_dir(spark, "return-features")
+    return_features(spark, source_dir).write.parquet(path)
+    data = spark.read.parquet(path)
     fitted = return_model_pipeline().fit(data.where(F.col("split") == "train"))
     scored = fitted.transform(data)
     return scored.select("order_num", "line_item_num", F.col("label").cast("int").alias("is_returned"),

@@ -70,6 +70,11 @@ def test_return_model_beats_chance_on_held_out_lines(spark, sf001):
     assert scored.count() == Sources(spark, sf001).sales_facts().count()
 
 
+def test_return_model_scores_stored_features(spark, sf0001):
+    # Reading the extracts again would mean joining them again for each step of the fit.
+    assert not [f for f in estimates.return_propensity_model(spark, sf0001).inputFiles() if f.endswith(("order_line.parquet", "order_header.parquet"))]
+
+
 def test_forecast_has_horizon_rows_per_region(spark, sf001):
     out = estimates.monthly_net_sales_forecast(spark, sf001, horizon=3).collect()
     regions = {r.region for r in out}
