@@ -1,58 +1,64 @@
 """Sales as the warehouse knew them at any instant, as a stored SQL table function.
 
-Lines and headers are stored as they arrived.  ``sales_as_known_at(instant)`` builds the current line fact
-from those that had arrived before the instant, so an earlier report can be run again as it was, although
-lines have been corrected since.
+The line fact is stored with every version of a line and the time for which the version was the current
+one.  ``sales_as_known_at(instant)`` picks those of the instant, so an earlier report can be run again as it
+was, although lines have been corrected since.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from ..functions.sql import DATE_KEY_BODY, NET_SALES_BODY
 from ..sources.store import Warehouse
-from ..sources.tables import SOURCE_SCHEMAS, read_typed
+from ..sources.tables import read_typed
 from ..spec import ColumnSpec, TableSpec
-from .warehouse import SALES_FACTS
-
-LINE_ARRIVALS = TableSpec("order_line_arrivals", tuple(ColumnSpec(c, t) for c, t in SOURCE_SCHEMAS["order_line"].items()))
-HEADER_ARRIVALS = TableSpec("order_header_arrivals", tuple(
-    ColumnSpec(c, SOURCE_SCHEMAS["order_header"][c]) for c in ("o_orderkey", "o_custkey", "o_orderdate", "ingested_at")))
-
-
-def _function_body(database: str) -> str:
-    """The current line fact from the arrivals before ``instant``; lines whose latest arrivals differ are left out."""
-    row = ", ".join(SOURCE_SCHEMAS["order_line"])
-    day = lambda c: f"COALESCE({DATE_KEY_BODY.replace('input_date', c)}, -1)"
-    net = NET_SALES_BODY.replace("is_returned", "CASE WHEN line.l_returnflag = 'R' THEN 1 ELSE 0 END")
-    for name, column in (("price", "l_extendedprice"), ("discount", "l_discount"), ("tax", "l_tax")):
-        net = net.replace(name, f"CAST(line.{column} AS DECIMAL(18, 2))", 1)
-    return f"""
-        SELECT o_orderkey, line.l_linenumber, COALESCE(o_custkey, -1), COALESCE(line.l_partkey, -1), line.l_quantity, line.l_extendedprice,
-               line.l_discount, line.l_tax, {net}, CASE WHEN line.l_linestatus = 'F' THEN 1 ELSE 0 END, CASE WHEN line.l_returnflag = 'R' THEN 1 ELSE 0 END,
-               {day('o_orderdate')}, {day('line.l_commitdate')}, {day('line.l_receiptdate')}, {day('line.l_shipdate')}
-        FROM (SELECT l_orderkey, MAX(arrival).line AS line
-              FROM (SELECT l_orderkey, l_linenumber, STRUCT(ingested_at, STRUCT({row}) AS line) AS arrival,
-                           RANK() OVER (PARTITION BY l_orderkey, l_linenumber ORDER BY ingested_at DESC) AS age
-                    FROM `{database}`.order_line_arrivals WHERE ingested_at < instant AND l_linenumber IS NOT NULL)
-              WHERE age = 1 GROUP BY l_orderkey, l_linenumber HAVING MAX(arrival) = MIN(arrival))
-        JOIN `{database}`.order_header_arrivals ON l_orderkey = o_orderkey AND ingested_at < instant"""
+from .warehouse import SALES_FACTS, sales_facts
+
+SALES_VERSIONS = TableSpec("sales_versions", (
+    *SALES_FACTS.columns, ColumnSpec("known_from", "timestamp_ntz", False), ColumnSpec("known_until", "timestamp_ntz")))
+
+
+def line_versions(order_line: DataFrame) -> DataFrame:
+    """Each arrival of a line with ``known_until``, when the next one replaced it; exact copies count once.
+
+    An arrival whose rows differ is left out, but still replaces the one before.  All steps, and a join on the
+    order, work on one shuffle by order.
+    """
+    key = ["l_orderkey", "l_linenumber"]
+    row = F.struct(*[c for c in order_line.columns if c not in (*key, "ingested_at")])
+    known = order_line.where(F.col("l_linenumber").isNotNull() & F.col("ingested_at").isNotNull()).repartition("l_orderkey")
+    arrivals = known.groupBy(*key, "ingested_at").agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    following = F.lead("ingested_at").over(Window.partitionBy(*key).orderBy("ingested_at"))
+    return arrivals.withColumn("known_until", following).where(F.col("row") == F.col("other")).select(
+        *key, "row.*", "ingested_at", "known_until")
+
+
+def sales_versions(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
+    """The line fact of all line versions; one is known once both its line and its order have arrived."""
+    lines = line_versions(order_line).withColumnRenamed("ingested_at", "line_at")
+    headers = order_header.where(F.col("ingested_at").isNotNull()).withColumnRenamed("ingested_at", "header_at")
+    facts = sales_facts(lines, headers, ("line_at", "header_at", "known_until"))
+    known = facts.withColumn("known_from", F.greatest("line_at", "header_at")).select(*SALES_VERSIONS.names)
+    return known.where(F.col("known_until").isNull() | (F.col("known_from") < F.col("known_until")))
 
 
 def publish_known_sales(spark: SparkSession, source_dir: str, target: str | None = None, database: str = "warehouse") -> str:
-    """Store the arrivals and the function with the warehouse; returns the function's name.
+    """Store the line versions and the function with the warehouse; returns the function's name.
 
     A session calls it in ``FROM`` after ``USE`` of the database, since Spark takes no database name there.
     """
     wh = Warehouse(spark, target, database)
-    wh.create_namespace()
-    wh.write(read_typed(spark, source_dir, "order_line"), LINE_ARRIVALS)
-    wh.write(read_typed(spark, source_dir, "order_header", HEADER_ARRIVALS.names), HEADER_ARRIVALS)
+    headers = read_typed(spark, source_dir, "order_header", ["o_orderkey", "o_custkey", "o_orderdate", "ingested_at"])
+    wh.write(sales_versions(read_typed(spark, source_dir, "order_line"), headers), SALES_VERSIONS)
     name = f"`{database}`.sales_as_known_at"
-    spark.sql(f"CREATE OR REPLACE FUNCTION {name}(instant TIMESTAMP_NTZ) RETURNS TABLE ({SALES_FACTS.ddl()}) "
-              f"COMMENT 'Current order lines from what had arrived before the instant' RETURN {_function_body(database)}")
+    spark.sql(f"""
+        CREATE OR REPLACE FUNCTION {name}(instant TIMESTAMP_NTZ) RETURNS TABLE ({SALES_FACTS.ddl()})
+        COMMENT 'Current order lines from what had arrived before the instant'
+        RETURN SELECT {", ".join(SALES_FACTS.names)} FROM `{database}`.{SALES_VERSIONS.name}
+               WHERE known_from < instant AND (known_until IS NULL OR known_until >= instant)""")
     return "sales_as_known_at"
 
 

@@ -179,10 +179,10 @@ def sales_facts(order_line: DataFrame, order_header: DataFrame, keep: tuple[str,
 
     Six dimension keys (each -1 when NULL, never looked up), two 0/1 flags on exact codes,
     and five DECIMAL(18,2) measures; net sales is computed exactly and rounded once per line.
-    Repeated and corrected lines all stay.  ``keep`` names further columns of the lines to carry along.
+    Repeated and corrected lines all stay.  ``keep`` names further columns of the lines or headers to carry along.
     """
     lines = require_grain(order_line, ["l_linenumber"])
-    headers = order_header.select("o_orderkey", "o_custkey", "o_orderdate")
+    headers = order_header.select("o_orderkey", "o_custkey", "o_orderdate", *[c for c in keep if c not in order_line.columns])
     joined = status_flags(join_header_lines(lines, headers, "l_orderkey", "o_orderkey"),
                           {"is_fulfilled": ("l_linestatus", "F"), "is_returned": ("l_returnflag", "R")})
     facts = joined.select(
