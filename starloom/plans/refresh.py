@@ -19,7 +19,21 @@ from ..operators.dimensions import check_bounds
 from ..sources.store import Warehouse
 from .customers import ATTRIBUTES, KEY
 from .jobs import dimension_stage, fact_stage, setup
-from .warehouse import ALL_SPECS, DEFAULT_END, DEFAULT_START, Sources, customers_dim
+from .warehouse import (
+    ALL_SPECS,
+    DAILY_SALES_SNAPSHOT,
+    DEFAULT_END,
+    DEFAULT_START,
+    MONTHLY_SALES_SNAPSHOT,
+    SALES_FACTS,
+    Sources,
+    customers_dim,
+)
+
+#: The column by whose values the states of a large table are compared; most periods don't change.
+PERIODS = {
+    SALES_FACTS.name: "order_date_key", DAILY_SALES_SNAPSHOT.name: "receipt_date_key", MONTHLY_SALES_SNAPSHOT.name: "reciept_month_key",
+}
 
 
 class CurrentSources(Sources):
@@ -47,5 +61,5 @@ def refresh_warehouse(
     setup(spark, wh)
     dimension_stage(spark, src, wh)
     fact_stage(spark, src, wh)
-    changes = [row_changes(before[s.name], wh.read(s)).select(F.lit(s.name).alias("table_name"), "*") for s in ALL_SPECS]
+    changes = [row_changes(before[s.name], wh.read(s), PERIODS.get(s.name)).select(F.lit(s.name).alias("table_name"), "*") for s in ALL_SPECS]
     return reduce(DataFrame.unionByName, changes)

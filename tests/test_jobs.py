@@ -121,6 +121,28 @@ def test_changed_rows_count_repeats(spark):
     assert tuple(row_changes(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0)
 
 
+def test_changes_are_looked_for_in_changed_periods_only(spark):
+    rows = [(day, n, None if n % 3 else "x") for day in (1, 2, None) for n in range(40)]
+    before = spark.createDataFrame([*rows, (1, 0, "x")], "day int, n int, s string")
+    after = spark.createDataFrame([*rows[1:], (2, 0, "x"), (None, 1, "y")], "day int, n int, s string")
+    assert tuple(row_changes(before, after, "day").first()) == tuple(row_changes(before, after).first()) == (121, 2, 2, 121)
+    assert tuple(row_changes(before, before, "day").first()) == (121, 0, 0, 121)
+
+
+def test_months_of_a_snapshot_lie_together(spark, sf001):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        src = Sources(spark, sf001)
+        for snapshot, month in ((src.daily_sales_snapshot(), F.floor(F.col("receipt_date_key") / 100)),
+                                (src.monthly_sales_snapshot(), F.col("reciept_month_key"))):
+            sold = snapshot.where("customer_key <> -1")
+            tasks = sold.select(month.alias("month"), F.spark_partition_id().alias("task")).distinct().groupBy("month").count()
+            assert tasks.agg(F.max("count")).first()[0] == 1
+    finally:
+        spark.conf.set(coalesce, "true")
+
+
 def test_refreshing_again_changes_nothing(spark, sf0001):
     target = tempfile.mkdtemp(prefix="wh-")
     first = refresh_warehouse(spark, sf0001, target, database="again").collect()
