@@ -13,11 +13,20 @@ def key_text(columns: list[str]):
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns])
 
 
+def repeated_keys(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Key values held by more than one row, with their ``row_count``.
+
+    Nearly all keys are distinct, so they are counted only after the shuffle.  It keeps the session's number of
+    partitions: keys compress so well that partitions merged by their size would need much memory each.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.select(*columns).repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return counts.where(F.col("row_count") > 1)
+
+
 def audit_primary_key(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Key values held by more than one row, with their counts (partial aggregation first)."""
-    repeats = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-    return repeats.select(F.lit(table).alias("table_name"), key_text(columns).alias("key_value"),
-                          F.col("row_count").cast("bigint"))
+    """The repeated key values of a table as text, with their counts."""
+    return repeated_keys(df, columns).select(F.lit(table).alias("table_name"), key_text(columns).alias("key_value"), "row_count")
 
 
 def not_null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:

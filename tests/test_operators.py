@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.operators.audit import repeated_keys
 from starloom.operators.facts import derive_measures, status_flags
 from starloom.operators.ranking import global_rank, top_k
 from starloom.operators.sequence import forward_fill, lead_and_ordinal
@@ -90,3 +91,10 @@ def test_audits_of_a_stored_warehouse_read_no_extract(spark, sf0001, tmp_path):
         stored = audit(spark, "no such folder", str(tmp_path))
         assert sorted(map(str, stored.collect())) == sorted(map(str, audit(spark, sf0001).collect()))
         assert all(str(tmp_path) in f for f in stored.inputFiles())
+
+
+def test_keys_are_counted_in_all_shuffle_partitions(spark):
+    keys = spark.createDataFrame([(1, None), (1, None), (1, 2), (3, 4), (3, 4), (3, 4)], "a int, b int")
+    repeats = repeated_keys(keys, ["a", "b"])
+    assert sorted(map(tuple, repeats.collect())) == [(1, None, 2), (3, 4, 3)]
+    assert repeats.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
