@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import audit_foreign_keys as foreign_key_counts
-from ..operators.audit import audit_primary_key, not_null_counts, orphan_profile
+from ..operators.audit import audit_primary_key, not_null_counts, orphan_profile, repeated_keys
 from ..operators.joins import broadcast_if_bounded
 from ..sources.store import Warehouse
 from ..sources.tables import SOURCE_SCHEMAS, WAREHOUSE_COLUMNS, read_typed
@@ -44,9 +44,7 @@ def _all_tables(spark: SparkSession, source_dir: str, target: str | None) -> dic
 
 def audit_fact_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order and line numbers held by more than one line-fact row."""
-    facts = Sources(spark, source_dir).sales_facts()
-    return (facts.groupBy("order_num", "line_item_num").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-            .where(F.col("row_count") > 1))
+    return repeated_keys(Sources(spark, source_dir).sales_facts(), ["order_num", "line_item_num"])
 
 
 def audit_primary_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
