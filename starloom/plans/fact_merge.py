@@ -59,6 +59,17 @@ def winning_lines(state: DataFrame) -> DataFrame:
     return state.where(F.col("__hi.row") == F.col("__lo.row")).select("__hi.row.*")
 
 
+def without_copies(state: DataFrame) -> DataFrame:
+    """The state as it is stored: ``__lo`` is NULL where its row is that of ``__hi``, as for nearly all lines."""
+    return state.withColumn("__lo", F.when(F.col("__hi.row") != F.col("__lo.row"), F.col("__lo")))
+
+
+def with_copies(stored: DataFrame) -> DataFrame:
+    """The state that was stored ``without_copies``."""
+    same = F.struct((-F.col("__hi.at")).alias("at"), F.col("__hi.row").alias("row"))
+    return stored.withColumn("__lo", F.coalesce("__lo", same))
+
+
 def conflicting_keys(state: DataFrame) -> DataFrame:
     return state.where(F.col("__hi.row") != F.col("__lo.row")).select(*LINE_KEY)
 
@@ -89,18 +100,26 @@ class FactUpsert:
         paths = [self._path("segments", v) for v in range(self.folded + 1, self.version + 1)]
         if self.folded >= 0:
             paths.append(self._path("folded", self.folded))
-        parts = self.spark.read.parquet(*paths)
+        parts = with_copies(self.spark.read.parquet(*paths))
         return parts if len(paths) == 1 else combined(parts)
 
     def merge(self, batch: DataFrame) -> None:
-        merge_lines(None, batch).write.mode("overwrite").parquet(self._path("segments", self.version + 1))
+        without_copies(merge_lines(None, batch)).write.mode("overwrite").parquet(self._path("segments", self.version + 1))
         self.version += 1
         if self.version - self.folded >= SEGMENTS:
-            self.state().write.mode("overwrite").parquet(self._path("folded", self.version))
-            self.folded = self.version
+            self._fold()
+
+    def _fold(self) -> None:
+        without_copies(self.state()).write.mode("overwrite").parquet(self._path("folded", self.version))
+        self.folded = self.version
 
     def store(self, order_header: DataFrame, target: str | None = None) -> DataFrame:
-        """Write the fact, and beside it the keys whose latest rows conflict; returns the stored fact."""
+        """Write the fact, and beside it the keys whose latest rows conflict; returns the stored fact.
+
+        Both read the state, so its segments are combined once before.
+        """
+        if self.version - self.folded > 1:
+            self._fold()
         state = self.state()
         store_table(self.spark, conflicting_keys(state), LINE_CONFLICTS, target)
         return store_table(self.spark, sales_facts(winning_lines(state), order_header), CURRENT_FACTS, target)

@@ -149,3 +149,11 @@ def test_segments_of_a_merge_state_are_folded(spark, sf0001, tmp_path, monkeypat
     assert (store.version, store.folded) == (3, 3)
     once = merge_lines(None, lines)
     assert sorted(map(str, store.state().collect())) == sorted(map(str, once.collect()))
+
+
+def test_stored_merge_state_has_no_second_copy_of_a_line(spark, sf0001, tmp_path):
+    lines = read_typed(spark, sf0001, "order_line")
+    store = fact_merge.FactUpsert(spark, str(tmp_path / "state"))
+    store.merge(lines)
+    doubled = spark.read.parquet(str(tmp_path / "state/segments")).where("__lo IS NOT NULL")
+    assert doubled.count() == conflicting_keys(merge_lines(None, lines)).count()
