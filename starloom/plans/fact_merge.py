@@ -8,7 +8,7 @@ The stored merge state holds, per line key, the greatest and the smallest row am
 the latest arrival (as ``max`` and ``min`` of ``(arrival, row)`` structs).  Both are
 associative, commutative and idempotent aggregates, so merging day by day equals merging once,
 arrival order does not matter, and re-merging a batch changes nothing.  Each merge is one
-partially aggregated shuffle on the line key.
+shuffle of the batch on the line key.
 """
 
 from __future__ import annotations
@@ -34,10 +34,13 @@ LINE_CONFLICTS = TableSpec(
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Per line key, the max and min of (arrival, row) over the given rows."""
+    """Per line key, the max and min of (arrival, row) over the given rows.
+
+    Few lines arrive twice, so rows are shuffled as they are, and paired up only then.
+    """
     row = F.struct(*[F.col(c) for c in lines.columns])
     at = epoch_micros("ingested_at")
-    keyed = lines.where(F.col("l_linenumber").isNotNull()).select(
+    keyed = lines.where(F.col("l_linenumber").isNotNull()).repartition(*LINE_KEY).select(
         *LINE_KEY, F.struct(at.alias("at"), row.alias("row")).alias("__hi"),
         F.struct((-at).alias("at"), row.alias("row")).alias("__lo"))
     return combined(keyed)
@@ -93,14 +96,20 @@ class FactUpsert:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/v={version:06d}"
 
-    def state(self) -> DataFrame | None:
-        """Every line key with its latest rows; None before the first merge."""
+    def state(self, orders: DataFrame | None = None) -> DataFrame | None:
+        """Every line key with its latest rows; None before the first merge.
+
+        ``orders`` has one column of order keys.  Only their lines are then combined and returned.
+        """
         if self.version < 0:
             return None
         paths = [self._path("segments", v) for v in range(self.folded + 1, self.version + 1)]
         if self.folded >= 0:
             paths.append(self._path("folded", self.folded))
-        parts = with_copies(self.spark.read.parquet(*paths))
+        stored = self.spark.read.parquet(*paths)
+        if orders is not None:
+            stored = stored.join(orders, stored["l_orderkey"] == orders[orders.columns[0]], "left_semi")
+        parts = with_copies(stored)
         return parts if len(paths) == 1 else combined(parts)
 
     def merge(self, batch: DataFrame) -> None:

@@ -31,6 +31,9 @@ ORDER_FULFILMENT = TableSpec(
     foreign_keys=(("customer_key", "customers_dim"), ("order_date_key", "date_dim"), ("first_ship_date_key", "date_dim"),
                   ("last_ship_date_key", "date_dim"), ("last_receipt_date_key", "date_dim")),
 )
+#: The columns of a line that tell its version and from which milestones are worked out.
+LINE_COLUMNS = ["l_orderkey", "l_linenumber", "l_extendedprice", "l_discount", "l_tax", "l_linestatus", "l_returnflag",
+                "l_shipdate", "l_commitdate", "l_receiptdate", "ingested_at"]
 #: Arrivals of so many last days are merged into the snapshot of all earlier ones.
 UPDATE_DAYS = 30
 
@@ -65,11 +68,21 @@ def order_milestones(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ), ORDER_FULFILMENT)
 
 
+def without_texts(lines: DataFrame) -> DataFrame:
+    """``lines`` with a hash in place of the columns that milestones don't need, such as comments.
+
+    Versions of a line that differ only in those columns still differ.
+    """
+    others = [c for c in lines.columns if c not in LINE_COLUMNS]
+    return lines.select(*LINE_COLUMNS, F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("others"))
+
+
 class FulfilmentStore:
     """The snapshot and the merge state of its lines under ``root``.
 
-    A merge works out only the orders that it touches and copies the others.  One that was broken
-    off can be sent again, also after the store is reopened.
+    A merge works out only the orders that it touches and copies the others.  The keys of these orders are
+    stored first: Spark then knows how few they are, and finds their lines without a shuffle of all others.
+    A merge that was broken off can be sent again, also after the store is reopened.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,17 +94,22 @@ class FulfilmentStore:
     def snapshot(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/orders/v={self.version:06d}")
 
+    def _stored(self, name: str, orders: DataFrame) -> DataFrame:
+        """``orders`` of the merge at work, written and read again."""
+        path = f"{self.root}/{name}/v={self.version + 1:06d}"
+        orders.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def merge(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         """The snapshot after ``lines`` arrive; ``headers`` has all orders known by now."""
-        self.lines.merge(lines)
-        current = winning_lines(self.lines.state())
+        self.lines.merge(without_texts(lines))
         if self.version < 0:
-            merged = order_milestones(current, headers)
+            merged = order_milestones(winning_lines(self.lines.state()), headers)
         else:
-            touched = lines.select(F.col("l_orderkey").alias("order_num")).distinct()
+            touched = self._stored("touched", lines.select(F.col("l_orderkey").alias("order_num")).distinct())
             untouched = self.snapshot().join(touched, "order_num", "left_anti")
-            changed = headers.join(untouched, headers["o_orderkey"] == untouched["order_num"], "left_anti")
-            own = current.join(changed, current["l_orderkey"] == changed["o_orderkey"], "left_semi")
+            changed = self._stored("changed", headers.join(untouched, headers["o_orderkey"] == untouched["order_num"], "left_anti"))
+            own = winning_lines(self.lines.state(changed.select("o_orderkey")))
             merged = untouched.unionByName(order_milestones(own, changed))
         merged.write.mode("overwrite").parquet(f"{self.root}/orders/v={self.version + 1:06d}")
         self.version += 1

@@ -1,11 +1,13 @@
 """The order snapshot doesn't depend on how its lines are split into batches."""
 
+import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from starloom.plans.fulfilment import FulfilmentStore
-from starloom.sources.tables import read_typed
+from starloom.sources.tables import SOURCE_SCHEMAS, read_typed
 
 
 def test_batches_and_a_reopened_store_equal_one_merge(spark, sf0001, tmp_path):
@@ -20,3 +22,25 @@ def test_batches_and_a_reopened_store_equal_one_merge(spark, sf0001, tmp_path):
     assert Counter(split.collect()) == Counter(once.collect())
     assert once.count() == headers.count()
     assert once.where("lines = 0 and first_ship_date_key = -1 and days_to_ship is null").count() > 0
+
+
+def test_a_merge_combines_only_the_lines_of_its_orders(spark, tmp_path):
+    first, later = dt.datetime(1995, 1, 1), dt.datetime(1995, 3, 1)
+    day, price = dt.date(1995, 1, 2), Decimal("10.00")
+
+    def line(order, number, comment, arrived):
+        return (order, number, 7, price, price, Decimal("0.00"), Decimal("0.00"), "N", "F", day, day, day, comment, arrived)
+
+    schema = ", ".join(f"{c} {t}" for c, t in SOURCE_SCHEMAS["order_line"].items())
+    # Made up for the test: two rows of line (2, 1) differ in nothing but the comment, so neither counts.
+    old = spark.createDataFrame([line(1, 1, "a", first), line(2, 1, "a", first), line(2, 1, None, first), line(2, 2, "a", first)], schema)
+    new = spark.createDataFrame([line(1, 2, "b", later)], schema)
+    headers = spark.createDataFrame([(1, 5, day), (2, 5, day)], "o_orderkey bigint, o_custkey bigint, o_orderdate date")
+    store = FulfilmentStore(spark, str(tmp_path))
+    store.merge(old, headers)
+    merged = store.merge(new, headers)
+    assert sorted((r.order_num, r.lines) for r in merged.collect()) == [(1, 2), (2, 1)]
+    state = store.lines.state(headers.where("o_orderkey = 1").select("o_orderkey"))
+    assert sorted((r.l_orderkey, r.l_linenumber) for r in state.collect()) == [(1, 1), (1, 2)]
+    assert "l_comment" not in state.schema["__hi"].dataType["row"].dataType.names
+    assert [r.o_orderkey for r in spark.read.parquet(f"{tmp_path}/changed").collect()] == [1]
