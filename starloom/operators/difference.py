@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 PARTITIONS_A_PART = 4
 
 
-def _in_changed_parts(rows: DataFrame, period: str) -> DataFrame:
+def in_changed_parts(rows: DataFrame, period: str) -> DataFrame:
     """The rows of those parts of a period that differ between the two states.
 
-    A part is told by its rows' hashes, so equal rows meet in one.  It is unchanged if both states have as
+    ``__before`` is 1 for a row of the earlier state and 0 for one of the later.  A part is told by its rows' hashes, so equal rows meet in one.  It is unchanged if both states have as
     many rows there and the same sums of both halves of these hashes.  Only the sums are shuffled.
     """
     count = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_A_PART)
@@ -42,7 +42,7 @@ def row_changes(before: DataFrame, after: DataFrame, period: str | None = None)
     counted = before.withColumn("__before", F.lit(1)).unionByName(after.withColumn("__before", F.lit(0)))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     sizes = counted.agg(total("__before").alias("rows_before"), total(1 - F.col("__before")).alias("rows_after"))
-    compared = counted if period is None else _in_changed_parts(counted, period)
+    compared = counted if period is None else in_changed_parts(counted, period)
     rows = compared.groupBy(*before.columns).agg(F.sum("__before").alias("old"), F.sum(1 - F.col("__before")).alias("new"))
     changes = rows.agg(
         total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("rows_added"),

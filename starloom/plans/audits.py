@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.audit import audit_foreign_keys as foreign_key_counts
 from ..operators.audit import audit_primary_key, not_null_counts, orphan_profile, repeated_keys
+from ..operators.difference import in_changed_parts
 from ..operators.joins import broadcast_if_bounded
 from ..sources.store import Warehouse
 from ..sources.tables import SOURCE_SCHEMAS, WAREHOUSE_COLUMNS, read_typed
@@ -188,12 +189,19 @@ def audit_snapshot_months(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Per receipt month, whether the stored monthly snapshot equals one rebuilt from the current fact.
 
     Rows are compared one by one, since differences within a month may cancel out in its total.
-    Months that aren't current are those that a partial refresh has missed.
+    Months that aren't current are those that a partial refresh has missed.  Only parts of a month that
+    differ are shuffled; both snapshots are read more than once, so they should be stored.
     """
     keys = ["reciept_month_key", "customer_key", "part_key"]
-    both = stored.select(*keys, F.struct(*MEASURES).alias("old")).join(rebuilt.select(*keys, F.struct(*MEASURES).alias("new")), keys, "full")
-    differing = F.count_if(~F.col("old").eqNullSafe(F.col("new")))
-    gap = F.coalesce(F.sum("new.net_sales"), F.lit(0)) - F.coalesce(F.sum("old.net_sales"), F.lit(0))
-    return both.groupBy(F.col("reciept_month_key").alias("receipt_month_key")).agg(
-        F.count("old").alias("stored_rows"), F.count("new").alias("rebuilt_rows"), differing.alias("differing_rows"),
-        gap.cast("decimal(38,2)").alias("net_sales_gap"), (differing == 0).alias("is_current"))
+    columns, before = [*keys, *MEASURES], F.col("__before") == 1
+    both = stored.select(*columns, F.lit(1).alias("__before")).unionByName(rebuilt.select(*columns, F.lit(0).alias("__before")))
+    sales = lambda side: F.coalesce(F.sum(F.when(side, F.col("net_sales"))), F.lit(0))
+    months = both.groupBy(keys[0]).agg(
+        F.count_if(before).alias("stored_rows"), F.count_if(~before).alias("rebuilt_rows"), (sales(~before) - sales(before)).alias("gap"))
+    row = F.struct(*MEASURES)
+    pairs = in_changed_parts(both, keys[0]).groupBy(*keys).agg(F.max(F.when(before, row)).alias("old"), F.max(F.when(~before, row)).alias("new"))
+    found = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy(keys[0]).agg(F.count("*").alias("found"))
+    differing = F.coalesce("found", F.lit(0))
+    return months.join(found, keys[0], "left").select(
+        F.col(keys[0]).alias("receipt_month_key"), "stored_rows", "rebuilt_rows", differing.alias("differing_rows"),
+        F.col("gap").cast("decimal(38,2)").alias("net_sales_gap"), (differing == 0).alias("is_current"))

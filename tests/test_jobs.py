@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import register_sql_functions
-from starloom.operators.difference import row_changes
+from starloom.operators.difference import in_changed_parts, row_changes
 from starloom.plans import audits, jobs
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.warehouse import DATE_DIM, DAILY_SALES_SNAPSHOT, SALES_FACTS, Sources
@@ -165,3 +165,11 @@ def test_snapshot_audit_sees_differences_that_cancel_out(spark):
     rebuilt = [(199801, 1, 1, 1, 0, 7, 0, 7), (199801, 2, 1, 1, 0, 5, 0, 5), (199802, 1, 1, 1, 0, 5, 0, 5), (-1, 1, 1, 1, 0, 3, 0, 3)]
     found = audits.audit_snapshot_months(*[spark.createDataFrame(r, columns) for r in (stored, rebuilt)]).collect()
     assert sorted(map(tuple, found)) == [(-1, 0, 1, 1, 3, False), (199801, 2, 2, 2, 0, False), (199802, 1, 1, 0, 0, True)]
+
+
+def test_equal_months_are_not_compared_row_by_row(spark):
+    rows = [(month, customer, 5, before) for month in (199801, 199802) for customer in range(50) for before in (0, 1)]
+    changed = [(199802, 7, 6, 0), (199802, 7, 4, 1)]
+    both = spark.createDataFrame(rows + changed, "month long, customer long, sales long, __before int")
+    compared = in_changed_parts(both, "month").collect()
+    assert {r.month for r in compared} == {199802} and {(199802, 7, 6, 0), (199802, 7, 4, 1)} <= set(map(tuple, compared))
