@@ -88,6 +88,8 @@ def test_stream_fact_equals_batch(spark):
 def test_waiting_lines_are_the_orphans(spark):
     store = run_in_phases(spark, lambda l, b, c: facts.release_waiting_lines(spark, l, f"{b}/r", c))
     assert [(r.l_orderkey, r.l_linenumber) for r in store.waiting().collect()] == [(9, 1)]
+    missing = spark.read.parquet(store.path("missing"))
+    assert [r.order_num for r in missing.where(F.col("batch") == missing.agg(F.max("batch")).first()[0]).collect()] == [9]
     assert sorted(store.facts().select(*SALES_FACTS.names).collect()) == sorted(
         batch_facts(spark).select(*SALES_FACTS.names).collect())
 
