@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.operators import snapshots
 from starloom.operators.audit import repeated_keys
 from starloom.operators.facts import derive_measures, status_flags
 from starloom.operators.ranking import global_rank, top_k
@@ -98,3 +99,12 @@ def test_keys_are_counted_in_all_shuffle_partitions(spark):
     repeats = repeated_keys(keys, ["a", "b"])
     assert sorted(map(tuple, repeats.collect())) == [(1, None, 2), (3, 4, 3)]
     assert repeats.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_long_periods_are_dealt_over_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_A_TASK", 1000)
+    days = F.when(F.col("id") % 10 == 0, 19980102 + F.col("id") % 7 * 100).otherwise(19980101)
+    daily = spark.range(20_000).select(days.alias("day"), F.col("id").alias("customer"), F.lit(1).alias("sales"))
+    monthly = snapshots.rollup_period(daily, F.floor(F.col("day") / 100), "month", ["customer"], ["sales"], 20_000)
+    tasks = monthly.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 18 and max(t["count"] for t in tasks) < 2000 and sum(t["count"] for t in tasks) == 20_000
