@@ -407,13 +407,14 @@ def unknown_member_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_sales_snapshot_by_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily snapshot under the ship-date role."""
     src = Sources(spark, source_dir)
-    return daily_snapshot(src.stored_facts(), src.date_dim(), "ship_date_key", src.calendar_rows)
+    return daily_snapshot(src.stored_facts(), src.date_dim(), "ship_date_key", src.calendar_rows, src.fact_rows())
 
 
 def quarterly_sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly snapshot rolled up to receipt quarter (year x 10 + quarter), customer and part."""
-    monthly = Sources(spark, source_dir).monthly_sales_snapshot()
-    out = rollup_period(monthly, quarter_key("reciept_month_key"), "quarter_key", ["customer_key", "part_key"], MEASURES)
+    src = Sources(spark, source_dir)
+    out = rollup_period(src.monthly_sales_snapshot(), quarter_key("reciept_month_key"), "quarter_key",
+                        ["customer_key", "part_key"], MEASURES, src.fact_rows())
     return out.select("quarter_key", "customer_key", "part_key", *[F.col(m).cast("decimal(38,2)") for m in MEASURES])
 
 
